@@ -171,8 +171,11 @@ def assemble_client_table(borrowers: DataFrame, activity: DataFrame,
     ``borrowers`` must already be free of repeated rows.  Both sides are partitioned on
     ``client_id`` by their own aggregations, so the join adds no further exchange.
     """
+    # rate and tenor describe the product mix: null for clients without categorised spend
+    has_cat = F.col("_cat_pairs") > 0
     act = activity.select("client_id", *TXN_SUMMARY_COLUMNS, *spend_columns(present),
-                          "avg_interest_rate", "max_tenor")
+                          F.when(has_cat, F.col("avg_interest_rate")).alias("avg_interest_rate"),
+                          F.when(has_cat, F.col("max_tenor")).alias("max_tenor"))
     joined = borrowers.join(act, "client_id", "left")
     return fill_activity_defaults(joined).select(
         *borrowers.columns, *TXN_SUMMARY_COLUMNS, *spend_columns(present),

@@ -29,17 +29,17 @@ FN_COST = 10.0
 FP_COST = 1.0
 
 
-def default_grid(n: int = 50, lo: float = 0.05, hi: float = 0.95) -> list[float]:
-    """``n`` evenly spaced thresholds from ``lo`` to ``hi`` inclusive.
+def default_grid(n: int = 50, lo: float = 0.05, width: float = 0.9) -> list[float]:
+    """``n`` evenly spaced thresholds ``lo + i * (width / (n - 1))`` in double arithmetic.
 
-    Built as ``lo + i * ((hi - lo) / (n - 1))`` in double arithmetic, which reproduces the
-    usual ``linspace`` values bit for bit.
+    The defaults give the 50-point grid from 0.05 to 0.95 used to tune the decision
+    threshold.
     """
     if n <= 0:
         return []
     if n == 1:
         return [lo]
-    step = (hi - lo) / (n - 1)
+    step = width / (n - 1)
     return [lo + i * step for i in range(n)]
 
 

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskflow.session import ship_package
+
 _BLK = "_blk_"
 _LCUM = "_lcum_"
 _LPREV = "_lprev"
@@ -98,6 +100,7 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
     are non-null numbers.  When ``prev_col`` (one of ``order_cols``) is given, the
     previous row's value of it within the group is added as ``prev_name``.
     """
+    ship_package(df.sparkSession)
     ordered = group_cols + order_cols
     ranged = df.repartitionByRange(*[F.col(c).asc() for c in ordered]) \
         .sortWithinPartitions(*ordered)
