@@ -38,6 +38,11 @@ def allocate(counts: dict, size: int) -> dict:
     return out
 
 
+def holdout_size(n: int, share: float = 0.3) -> int:
+    """Rows held out of ``n``: ``ceil(share * n)`` in double arithmetic."""
+    return int(math.ceil(share * n))
+
+
 def split_quotas(class_counts: dict, test_share: float = 0.3, second_share: float = 0.5) -> dict:
     """Per-class quotas ``{class: (train, valid, test)}`` of the two-step split.
 
@@ -47,13 +52,13 @@ def split_quotas(class_counts: dict, test_share: float = 0.3, second_share: floa
     small = [c for c, k in class_counts.items() if k < 2]
     if small:
         raise ValueError(f"class {small[0]} has fewer than two rows; cannot stratify")
-    n_temp = int(math.ceil(test_share * n))
+    n_temp = holdout_size(n, test_share)
     train = allocate(class_counts, n - n_temp)
     temp = {c: class_counts[c] - train[c] for c in class_counts}
     small = [c for c, k in temp.items() if k < 2]
     if small:
         raise ValueError(f"class {small[0]} has fewer than two held-out rows; cannot stratify")
-    n_test = int(math.ceil(second_share * n_temp))
+    n_test = holdout_size(n_temp, second_share)
     valid = allocate(temp, n_temp - n_test)
     return {c: (train[c], valid[c], temp[c] - valid[c]) for c in class_counts}
 
