@@ -81,13 +81,12 @@ def load_ensembles(models: DataFrame, nodes: DataFrame,
     mrows = models.collect() if versions is None else \
         models.where(F.col("model_version").isin(versions)).collect()
     wanted = [r["model_version"] for r in mrows]
-    sel = nodes.where(F.col("model_version").isin(wanted)).dropDuplicates(
-        ["model_version", "tree_id", "node_id"])
-    n = sel.limit(MAX_MODEL_NODES + 1).count()
-    if n > MAX_MODEL_NODES:
-        raise ValueError(f"model node table too large to compile ({n} rows)")
+    rows = nodes.where(F.col("model_version").isin(wanted)).limit(MAX_MODEL_NODES + 1).collect()
+    if len(rows) > MAX_MODEL_NODES:
+        raise ValueError(f"model node table too large to compile (over {MAX_MODEL_NODES} rows)")
     by_version: dict[str, dict[int, dict[int, Node]]] = {v: {} for v in wanted}
-    for r in sel.collect():
+    for r in rows:
+        # copies of a node row are equal, so keeping the last one is enough
         by_version[r["model_version"]].setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = \
             _node_from_row(r)
     out = []
@@ -111,38 +110,52 @@ def feature_value(c: Column) -> Column:
     return c.cast("double")
 
 
-def _tree_expr(tree: dict[int, Node], node_id: int, value_of) -> Column:
+def double_literal(x: float) -> str:
+    """A SQL double literal that parses back to exactly ``x``."""
+    return repr(float(x)).replace("e", "E") + "D"
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _tree_sql(tree: dict[int, Node], node_id: int, value_of) -> str:
     node = tree[node_id]
     if node.is_leaf:
-        return F.lit(float(node.leaf_value))
+        return double_literal(node.leaf_value)
     x = value_of(node.feature)
-    go_left = x <= F.lit(float(node.split_value))
+    go_left = f"{x} <= {double_literal(node.split_value)}"
     if node.missing_left:
-        go_left = x.isNull() | go_left
-    return F.when(go_left, _tree_expr(tree, node.left_id, value_of)) \
-        .otherwise(_tree_expr(tree, node.right_id, value_of))
+        go_left = f"({x} IS NULL OR {go_left})"
+    return (f"CASE WHEN {go_left} THEN {_tree_sql(tree, node.left_id, value_of)} "
+            f"ELSE {_tree_sql(tree, node.right_id, value_of)} END")
 
 
-def raw_output_expr(ens: TreeEnsemble, value_of) -> Column:
-    """``base_score + sum of reached leaves`` as one column expression.
+def raw_output_sql(ens: TreeEnsemble, value_of) -> str:
+    """``base_score + sum of reached leaves`` as SQL text.
 
-    ``value_of(name)`` returns the column holding feature ``name`` as a double.
+    ``value_of(name)`` returns the SQL text of feature ``name`` as a double.  The text is
+    parsed once by Spark, which keeps building a large ensemble cheap.
     """
-    total = F.lit(float(ens.base_score))
-    for tid in sorted(ens.trees):
-        total = total + _tree_expr(ens.trees[tid], 0, value_of)
-    return total
+    parts = [double_literal(ens.base_score)]
+    parts += [_tree_sql(ens.trees[tid], 0, value_of) for tid in sorted(ens.trees)]
+    return " + ".join(f"({p})" for p in parts)
+
+
+def raw_output_expr(ens: TreeEnsemble, value_of) -> Column:
+    """``base_score + sum of reached leaves`` as one column expression."""
+    return F.expr(raw_output_sql(ens, value_of))
 
 
 def columns_by_name(df_cols: list[str] | None = None):
-    """Feature lookup for frames holding one column per feature."""
-    return lambda name: feature_value(F.col(name))
+    """Feature lookup for frames holding one column per feature (booleans as 1 and 0)."""
+    return lambda name: f"CAST({quoted(name)} AS DOUBLE)"
 
 
 def vector_by_position(ens: TreeEnsemble, vector_col: str = "features"):
     """Feature lookup for frames holding the features as an array in model order."""
     index = {n: i for i, n in enumerate(ens.feature_names)}
-    return lambda name: F.try_element_at(F.col(vector_col), F.lit(index[name] + 1))
+    return lambda name: f"try_element_at({quoted(vector_col)}, {index[name] + 1})"
 
 
 def probability_expr(raw: Column) -> Column:

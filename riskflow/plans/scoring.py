@@ -14,7 +14,7 @@ from riskflow.operators import metrics as M
 from riskflow.operators import shap as S
 from riskflow.operators import trees as TR
 from riskflow.operators.requests import validate_requests as _validate
-from riskflow.session import work_folder
+from riskflow.session import cut_lineage, work_folder
 from riskflow.sources import model_store
 from riskflow.sources.tables import read_distinct, read_table
 
@@ -117,6 +117,8 @@ def model_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(ens.version).alias("model_version"), F.col("target").alias("y"),
             F.col("probability").alias("s"))
         scored = part if scored is None else scored.unionByName(part)
+    # one small row per application and version, read by both metrics below
+    scored = cut_lineage(scored)
     auc = M.roc_auc(scored, ["model_version"]).select("model_version", "auc")
     best = M.optimal_threshold(M.threshold_sweep(scored, group_cols=["model_version"]),
                                ["model_version"]).select(
