@@ -6,6 +6,12 @@ left when its feature value is ``<= split_value``, and also when the value is nu
 ``missing_left`` is set.  The raw output is ``base_score`` plus the leaf reached in every
 tree; the probability of default is its logistic transform.
 
+Incomplete node rows are read with fixed rules, so a damaged table never stops scoring:
+a missing child id falls back to the heap position (children of node i are 2i+1 and
+2i+2); a child absent from the tree, or a leaf without a value, contributes 0; a null
+``missing_left`` sends nulls right; a missing split value sends every non-null value
+right; and a split on an unknown feature sends every row the way a null would go.
+
 Scoring compiles each tree into nested ``CASE WHEN`` expressions.  The whole ensemble
 becomes one JVM-side column expression evaluated inside whole-stage code generation:
 no Python worker and no join against the node table on the scoring path, so scoring a
@@ -38,7 +44,24 @@ class Node:
 
     @property
     def is_leaf(self) -> bool:
-        return self.leaf_value is not None and self.left_id is None
+        return self.leaf_value is not None and self.left_id is None and self.right_id is None
+
+
+def child(tree: dict[int, "Node"], node: Node, left: bool) -> int | None:
+    """Id of a node's child on one side, or None when that child is not in the tree."""
+    cid = node.left_id if left else node.right_id
+    if cid is None and node.leaf_value is None:
+        cid = 2 * node.node_id + (1 if left else 2)
+    return cid if cid is not None and cid in tree else None
+
+
+def is_leaf(tree: dict[int, "Node"], node: Node) -> bool:
+    """A node with no child in the tree."""
+    return node.is_leaf or (child(tree, node, True) is None and child(tree, node, False) is None)
+
+
+def leaf_value(node: Node) -> float:
+    return 0.0 if node.leaf_value is None else float(node.leaf_value)
 
 
 @dataclass
@@ -62,11 +85,12 @@ class TreeEnsemble:
         return sum(1 for t in self.trees.values() for n in t.values() if n.leaf_value is not None)
 
     def used_features(self) -> set[str]:
-        return {n.feature for t in self.trees.values() for n in t.values() if not n.is_leaf}
+        return {n.feature for t in self.trees.values() for n in t.values()
+                if not is_leaf(t, n) and n.feature in self.feature_names}
 
 
 def _node_from_row(r) -> Node:
-    return Node(int(r["node_id"]), r["feature"], r["split_value"], bool(r["missing_left"]),
+    return Node(int(r["node_id"]), r["feature"], r["split_value"], r["missing_left"] is True,
                 r["left_id"], r["right_id"], r["leaf_value"], float(r["cover"]))
 
 
@@ -119,16 +143,25 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _tree_sql(tree: dict[int, Node], node_id: int, value_of) -> str:
+def _tree_sql(tree: dict[int, Node], node_id: int | None, value_of, known: set[str],
+              seen: frozenset = frozenset()) -> str:
+    if node_id is None or node_id in seen:
+        return "0.0D"
+    seen = seen | {node_id}
     node = tree[node_id]
-    if node.is_leaf:
-        return double_literal(node.leaf_value)
+    if is_leaf(tree, node):
+        return double_literal(leaf_value(node))
+    left, right = child(tree, node, True), child(tree, node, False)
+    if node.feature not in known:
+        # an unknown feature is null for every row
+        return _tree_sql(tree, left if node.missing_left else right, value_of, known, seen)
     x = value_of(node.feature)
-    go_left = f"{x} <= {double_literal(node.split_value)}"
+    split = "CAST(NULL AS DOUBLE)" if node.split_value is None else double_literal(node.split_value)
+    go_left = f"{x} <= {split}"
     if node.missing_left:
         go_left = f"({x} IS NULL OR {go_left})"
-    return (f"CASE WHEN {go_left} THEN {_tree_sql(tree, node.left_id, value_of)} "
-            f"ELSE {_tree_sql(tree, node.right_id, value_of)} END")
+    return (f"CASE WHEN {go_left} THEN {_tree_sql(tree, left, value_of, known, seen)} "
+            f"ELSE {_tree_sql(tree, right, value_of, known, seen)} END")
 
 
 def raw_output_sql(ens: TreeEnsemble, value_of) -> str:
@@ -138,7 +171,9 @@ def raw_output_sql(ens: TreeEnsemble, value_of) -> str:
     parsed once by Spark, which keeps building a large ensemble cheap.
     """
     parts = [double_literal(ens.base_score)]
-    parts += [_tree_sql(ens.trees[tid], 0, value_of) for tid in sorted(ens.trees)]
+    known = set(ens.feature_names)
+    parts += [_tree_sql(ens.trees[tid], 0 if 0 in ens.trees[tid] else None, value_of, known)
+              for tid in sorted(ens.trees)]
     return " + ".join(f"({p})" for p in parts)
 
 
@@ -197,23 +232,34 @@ def leaf_paths(ens: TreeEnsemble) -> list[list[LeafPath]]:
         tree = ens.trees[tid]
         leaves: list[LeafPath] = []
 
-        def walk(nid, conds, ratios):
+        def walk(nid, conds, ratios, seen=frozenset()):
+            if nid is None or nid in seen:
+                return
+            seen = seen | {nid}
             node = tree[nid]
-            if node.is_leaf:
+            if is_leaf(tree, node):
                 feats = list(conds.keys())
-                leaves.append(LeafPath(float(node.leaf_value), feats,
+                leaves.append(LeafPath(leaf_value(node), feats,
                                        [conds[f] for f in feats], [ratios[f] for f in feats]))
                 return
+            left, right = child(tree, node, True), child(tree, node, False)
+            if node.feature not in index:
+                # an unknown feature is null for every row: one fixed branch
+                walk(left if node.missing_left else right, conds, ratios, seen)
+                return
             f = index[node.feature]
-            for child, went_left in ((node.left_id, True), (node.right_id, False)):
+            split = float("nan") if node.split_value is None else float(node.split_value)
+            for cid, went_left in ((left, True), (right, False)):
+                if cid is None:
+                    continue
                 c2 = {k: list(v) for k, v in conds.items()}
                 r2 = dict(ratios)
-                c2.setdefault(f, []).append((float(node.split_value), node.missing_left, went_left))
-                ratio = tree[child].cover / node.cover if node.cover else 0.0
+                c2.setdefault(f, []).append((split, node.missing_left, went_left))
+                ratio = tree[cid].cover / node.cover if node.cover else 0.0
                 r2[f] = r2.get(f, 1.0) * ratio
-                walk(child, c2, r2)
+                walk(cid, c2, r2, seen)
 
-        walk(0, {}, {})
+        walk(0 if 0 in tree else None, {}, {})
         out.append(leaves)
     return out
 

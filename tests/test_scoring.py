@@ -250,3 +250,36 @@ def test_shap_reasons_shape(spark):
         ordered = sorted(rs, key=lambda r: r["rank"])
         mags = [abs(r["shap"]) for r in ordered]
         assert mags == sorted(mags, reverse=True)
+
+
+def test_damaged_trees_score_consistently(spark):
+    # the odd tables carry node rows with missing features, splits, links and leaf values
+    d = tables("odd")
+    ens = scoring.production_model(spark, d)
+    borrowers = read_table(spark, d, "borrowers").dropDuplicates(["client_id"])
+    raw = {r["client_id"]: r["raw"] for r in
+           TR.score(borrowers, ens, keep=["client_id"]).select("client_id", "raw").collect()}
+    paths = TR.leaf_paths(ens)
+    rows = borrowers.select("client_id", *ens.feature_names).collect()
+    X = np.array([[np.nan if r[n] is None else float(r[n]) for n in ens.feature_names]
+                  for r in rows])
+    numpy_raw = TR.predict_raw_numpy(paths, ens.base_score, X)
+    for r, v in zip(rows, numpy_raw):
+        assert raw[r["client_id"]] == pytest.approx(v, abs=1e-9)
+    shap = scoring.tree_shap(spark, d).groupBy("client_id").agg(
+        (F.first("base_value") + F.sum("shap")).alias("total")).collect()
+    for r in shap:
+        assert r["total"] == pytest.approx(raw[r["client_id"]], abs=1e-9)
+
+
+def test_missing_links_follow_heap_positions():
+    nodes = {0: TR.Node(0, "x", 0.5, False, None, None, None, 10.0),
+             1: TR.Node(1, None, None, False, None, None, -1.0, 6.0),
+             2: TR.Node(2, "x", None, True, None, None, None, 4.0),
+             5: TR.Node(5, None, None, False, None, None, None, 1.0),
+             6: TR.Node(6, None, None, False, None, None, 3.0, 3.0)}
+    ens = TR.TreeEnsemble("damaged", 0.0, ["x"], {0: nodes})
+    paths = TR.leaf_paths(ens)
+    X = np.array([[0.1], [0.9], [np.nan]])
+    # 0.9 goes right at the root, then right again (no split value), reaching leaf 6 = 3
+    assert list(TR.predict_raw_numpy(paths, 0.0, X)) == [-1.0, 3.0, 0.0]
