@@ -234,6 +234,7 @@ def drift_table(stats: DataFrame, numeric: DataFrame, categorical: DataFrame,
     drifted = (F.when(test == "ks", statistic <= F.col("cutoff"))
                .when(test.isin("chi_square", "z"), statistic < F.col("cutoff"))
                .otherwise(statistic >= F.col("cutoff")))
+    statistic = F.when(~F.isnan(statistic), statistic)
     return joined.select(SEG, "column_name", "column_type", "test",
                          statistic.cast("double").alias("statistic"),
                          F.col("cutoff").cast("double").alias("cutoff"),

@@ -29,7 +29,7 @@ from riskflow.plans.scoring import importance
 from riskflow.session import checkpoint_root, cut_lineage, work_folder
 from riskflow.sources import model_store
 
-SEARCH_PARALLELISM = 6
+SEARCH_PARALLELISM = 12
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, FE.Preprocessor]:

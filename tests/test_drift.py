@@ -179,3 +179,19 @@ def test_approximate_ks_close_to_exact(spark):
     assert set(exact) == set(approx)
     for k in exact:
         assert abs(exact[k]["statistic"] - approx[k]["statistic"]) <= 0.01
+
+
+SQL_CASES = [
+    (monitoring.drift_test_choice, "drift_test_choice"),
+    (monitoring.drift_ks, "drift_ks"),
+    (monitoring.drift_wasserstein, "drift_wasserstein"),
+    (monitoring.drift_jensen_shannon, "drift_jensen_shannon"),
+]
+
+
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[1] for c in SQL_CASES])
+def test_matches_reference_sql(spark, job, sql, sf):
+    from oracle import assert_same
+    from riskflow.plans import reference_sql
+    assert_same(job(spark, tables(sf)), tables(sf), reference_sql.load(sql))
