@@ -41,6 +41,27 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "probability", "threshold", "decision")
 
 
+def decision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly decisions of the Production model on new applications.
+
+    One row per calendar month of ``submitted_at`` (UTC): applications scored, refusals,
+    refusal rate, mean probability, and the share of applications without a usable
+    bureau score (a common cause of shifts in the refusal rate).
+    """
+    ens = production_model(spark, tables_dir)
+    apps = read_distinct(spark, tables_dir, "applications")
+    scored = TR.score(apps, ens, keep=["submitted_at", "ext_score"])
+    no_bureau = F.col("ext_score").isNull() | F.isnan("ext_score")
+    return (scored.groupBy(F.date_format("submitted_at", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_applications"),
+                 F.count_if(F.col("decision") == 1).alias("n_refused"),
+                 F.avg("probability").alias("mean_probability"),
+                 F.avg(no_bureau.cast("double")).alias("no_bureau_share"))
+            .select("month", "n_applications", "n_refused",
+                    (F.col("n_refused") / F.col("n_applications")).alias("refusal_rate"),
+                    "mean_probability", "no_bureau_share"))
+
+
 def decide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grant or refuse every distinct borrower at the Production model's saved threshold."""
     ens = production_model(spark, tables_dir)

@@ -283,3 +283,14 @@ def test_missing_links_follow_heap_positions():
     X = np.array([[0.1], [0.9], [np.nan]])
     # 0.9 goes right at the root, then right again (no split value), reaching leaf 6 = 3
     assert list(TR.predict_raw_numpy(paths, 0.0, X)) == [-1.0, 3.0, 0.0]
+
+
+def test_decision_summary_adds_up(spark):
+    d = tables("0.01")
+    months = scoring.decision_summary(spark, d).collect()
+    batch = scoring.score_batch(spark, d).collect()
+    assert sum(r["n_applications"] for r in months) == len(batch)
+    assert sum(r["n_refused"] for r in months) == sum(r["decision"] for r in batch)
+    for r in months:
+        assert 0 <= r["refusal_rate"] <= 1 and 0 < r["mean_probability"] < 1
+        assert len(r["month"]) == 7
