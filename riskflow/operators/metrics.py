@@ -171,13 +171,14 @@ def _auc_from_terms(scored, terms, group_cols):
     return res
 
 
-def roc_auc_binned(scored: DataFrame, n_bins: int = 10000, accuracy: int = 100000) -> DataFrame:
+def roc_auc_binned(scored: DataFrame, n_bins: int = 2000, accuracy: int = 20000) -> DataFrame:
     """Approximate ROC area from equal-frequency score bins.
 
     Bin edges come from a mergeable quantile sketch; rows are bucketed by binary search
     on the JVM side, and pairs falling in the same bin count one half.  The error is at
-    most half the share of positive-negative pairs sharing a bin, about
-    ``n / (2 * n_bins * N)``.
+    most half the share of positive-negative pairs sharing a bin.  A bin holds about
+    ``n / n_bins`` rows and the larger class has at least ``n / 2``, so the error stays
+    below ``1 / n_bins`` (plus the sketch's small rank error).
     """
     probs = [i / n_bins for i in range(1, n_bins)]
     edges_row = scored.agg(F.percentile_approx("s", probs, accuracy).alias("e")).first()

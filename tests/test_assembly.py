@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables
 from oracle import assert_same
@@ -53,8 +54,7 @@ def test_hand_worked_case(spark):
          (103, 2, 11, 50.0, 7), (104, 3, 99, 80.0, 1), (105, 5, 12, 10.0, 3),
          (106, None, 10, 1.0, 0), (107, 6, 13, 4.0, 9)],
         "transaction_id long, client_id long, product_id long, amount double, days_since int"
-    ).withColumn("amount", __import__("pyspark.sql.functions", fromlist=["col"]).col("amount")
-                 .cast("decimal(18,2)"))
+    ).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
     activity, present = asm.client_activity(txns, products)
     assert present == ["card", "loan"]
     table = {r["client_id"]: r.asDict() for r in
