@@ -208,6 +208,17 @@ def feature_splits(client: DataFrame) -> tuple[DataFrame, FE.Preprocessor]:
     return out, prep
 
 
+def feature_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted preprocessing applied to every client: dense features, nothing written.
+
+    Fitted on the train split of the client table only and applied to all three splits;
+    one row per client with its split and feature array (``num__`` columns in table
+    order, then the ``cat__`` indicators), no scaling.
+    """
+    rows, _ = feature_splits(assembly.build_client_table(spark, tables_dir))
+    return rows.select("client_id", "split", "features")
+
+
 def write_feature_splits(rows: DataFrame, prep: FE.Preprocessor, path: str) -> None:
     """Rows partitioned by split (labels and weights on the row), plus the preprocessor."""
     rows.write.mode("overwrite").partitionBy("split").parquet(f"{path}/rows")
