@@ -14,8 +14,9 @@ running sums in three distributed steps:
    slices of each group, and add the offset back with a broadcast join.  The slice table
    has at most (number of groups + number of partitions) rows.
 
-Both branches that read the range-partitioned rows use the same exchange, which Spark
-reuses within the query.
+The range exchange has a fixed partition count (adaptive execution does not coalesce
+it) and the slice-local pass is checkpointed, so the slice totals and the rows they are
+added back to always come from the same materialised pass, also after an executor loss.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskflow.session import ship_package
+from riskflow.session import cut_lineage, ship_package
 
 _BLK = "_blk_"
 _LCUM = "_lcum_"
@@ -100,9 +101,11 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
     are non-null numbers.  When ``prev_col`` (one of ``order_cols``) is given, the
     previous row's value of it within the group is added as ``prev_name``.
     """
-    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    ship_package(spark)
     ordered = group_cols + order_cols
-    ranged = df.repartitionByRange(*[F.col(c).asc() for c in ordered]) \
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *[F.col(c).asc() for c in ordered]) \
         .sortWithinPartitions(*ordered)
     fields = list(df.schema.fields)
     by_name = {f.name: f for f in fields}
@@ -111,8 +114,10 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
     if prev_col is not None:
         extra.append(T.StructField(_LPREV, by_name[prev_col].dataType, True))
     extra.append(T.StructField(_FIRST, T.BooleanType(), True))
-    local = ranged.mapInPandas(_local_totals(group_cols, order_cols, sum_cols, prev_col),
-                               T.StructType(fields + extra))
+    # materialised once: the slice totals and the rows they are added back to must come
+    # from the same pass over the same range partitions
+    local = cut_lineage(ranged.mapInPandas(_local_totals(group_cols, order_cols, sum_cols, prev_col),
+                                           T.StructType(fields + extra)))
     blk_cols = [_BLK + c for c in order_cols]
     slice_aggs = [F.sum(c).alias("_tot_" + c) for c in sum_cols]
     if prev_col is not None:
