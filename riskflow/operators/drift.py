@@ -152,6 +152,7 @@ def numeric_distance(counts: DataFrame, stats: DataFrame, rules: DriftRules = RU
     mean = (num.groupBy(SEG, "column_name")
             .agg(F.try_divide(F.sum(F.col("n_ref") * F.col("num")),
                               F.sum("n_ref").cast("double")).alias("_mean")))
+    # one row per segment and column in both broadcast tables below
     spread = (num.join(F.broadcast(mean), [SEG, "column_name"])
               .groupBy(SEG, "column_name")
               .agg(F.sqrt(F.try_divide(F.sum(F.col("n_ref") * (F.col("num") - F.col("_mean")) ** 2),
@@ -264,6 +265,7 @@ def distributions(counts: DataFrame, stats: DataFrame, specs: list[ColumnSpec],
     ranges = (t.where(binned_cols).groupBy(SEG, "column_name")
               .agg(F.min("num").alias("lo"), F.max("num").alias("hi")))
     nb = float(n_bins)
+    # ranges: one row per segment and binned column
     num_rows = t.where(binned_cols).join(F.broadcast(ranges), [SEG, "column_name"])
     width = (F.col("hi") - F.col("lo")) / nb
     b0 = F.floor((F.col("num") - F.col("lo")) / width).cast("int")

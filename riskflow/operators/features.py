@@ -50,7 +50,7 @@ def exact_medians(df: DataFrame, names: list[str]) -> dict[str, float | None]:
         F.count(F.lit(1)).alias("n"))
     ranked = running_totals(counts, ["column_name"], ["v"], ["n"])
     totals = counts.groupBy("column_name").agg(F.sum("n").alias("m"))
-    # one row per column: a bounded table
+    # totals: one row per column, a bounded table
     with_m = ranked.join(F.broadcast(totals), "column_name")
     lo_rank = F.floor((F.col("m") + 1) / 2)
     hi_rank = F.floor(F.col("m") / 2) + 1

@@ -130,6 +130,7 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
     if prev_col is not None:
         offs.append(F.lag("_last").over(w).alias("_prev_last"))
     offsets = slices.select(*group_cols, *blk_cols, *offs)
+    # at most (groups + partitions) slices: a bounded table
     joined = local.join(F.broadcast(offsets), group_cols + blk_cols, "inner")
     out = [F.col(c) for c in df.columns]
     out += [(F.col(_LCUM + c) + F.col("_off_" + c)).alias(cum_prefix + c) for c in sum_cols]

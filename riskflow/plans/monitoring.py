@@ -204,6 +204,7 @@ def target_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("o").alias("n"), F.count_distinct("cat").alias("r"),
         F.count_distinct("target").alias("c"))
     ratio = (cells.join(rows, ["side", "column_name", "cat"])
+             # one row per side, column and label value: a bounded table
              .join(F.broadcast(cols), ["side", "column_name", "target"])
              .groupBy("side", "column_name")
              .agg(F.sum(F.col("o") * F.col("o") / (F.col("row_tot") * F.col("col_tot")))
