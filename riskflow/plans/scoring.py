@@ -104,7 +104,8 @@ def score_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored profile of every borrower named by an accepted request (semi join)."""
     ens = production_model(spark, tables_dir)
-    ids = accepted_requests(spark, tables_dir, ens).select("client_id")
+    # distinct ids first: a client sending many requests collapses before the shuffle
+    ids = accepted_requests(spark, tables_dir, ens).select("client_id").distinct()
     borrowers = read_distinct(spark, tables_dir, "borrowers")
     return borrowers.join(ids, "client_id", "left_semi")
 
