@@ -157,3 +157,32 @@ def test_fit_ignores_heldout_rows(spark):
     a = {r["client_id"]: r["features"] for r in rows.where(F.col("split") == "train").collect()}
     b = {r["client_id"]: r["features"] for r in rows2.where(F.col("split") == "train").collect()}
     assert a == b
+
+
+def test_application_features_match_pandas(spark):
+    import duckdb
+    from riskflow.sources.tables import STRING_PROFILE
+    d = tables("0.01")
+    con = duckdb.connect()
+    fit = con.sql(f"SELECT DISTINCT * FROM '{d}/borrowers.parquet'").df()
+    apps = con.sql(f"SELECT DISTINCT * FROM '{d}/applications.parquet'").df()
+    medians, modes, vocab = {}, {}, {}
+    for c in NUMERIC_PROFILE:
+        medians[c] = float(np.nanmedian(fit[c].astype("Float64").to_numpy(dtype=float, na_value=np.nan)))
+    for c in STRING_PROFILE:
+        counts = fit[c].dropna().value_counts()
+        top = counts.max()
+        modes[c] = min(v for v, k in counts.items() if k == top)
+        vocab[c] = sorted(set(fit[c].fillna(modes[c])))
+    got = {r["app_id"]: r["features"] for r in preparation.feature_preparation(spark, d).collect()}
+    hot = {(r["app_id"], r["column_name"]): r["indicators"] for r in
+           preparation.one_hot(spark, d).collect()}
+    for _, row in apps.iterrows():
+        import pandas as pd
+        expect = [medians[c] if pd.isna(row[c]) else float(row[c]) for c in NUMERIC_PROFILE]
+        for c in STRING_PROFILE:
+            v = modes[c] if pd.isna(row[c]) else row[c]
+            block = [1.0 if v == w else 0.0 for w in vocab[c]]
+            assert hot[(row["app_id"], c)] == block
+            expect += block
+        assert got[row["app_id"]] == pytest.approx(expect)
