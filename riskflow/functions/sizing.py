@@ -20,3 +20,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if n <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over ``spark.sql.shuffle.partitions`` tasks.
+
+    Used before compute-heavy passes inside tasks (Shapley values): a small input file
+    would otherwise be one partition and run on one core.  The explicit count keeps
+    adaptive execution from merging the partitions back.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n)
