@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from riskflow.operators import features as FE
 from riskflow.operators import splits as SP
 from riskflow.plans import assembly
-from riskflow.session import work_folder
+from riskflow.session import cut_lineage, work_folder
 from riskflow.sources.tables import NUMERIC_PROFILE, STRING_PROFILE, read_distinct
 
 HEAD_ROWS = 2000
@@ -196,7 +196,8 @@ def feature_splits(client: DataFrame) -> tuple[DataFrame, FE.Preprocessor]:
     """
     labelled = client.where(F.col("target").isNotNull())
     split, quotas = SP.stratified_split(labelled.select("client_id", "target"))
-    rows = labelled.join(split.select("client_id", "split"), "client_id")
+    # read by every fitted statistic and by the final projection: materialised once
+    rows = cut_lineage(labelled.join(split.select("client_id", "split"), "client_id"))
     numeric, categorical = FE.split_columns(client, EXCLUDED)
     prep = FE.fit_preprocessor(rows.where(F.col("split") == "train"), numeric, categorical)
     w = class_weights(quotas)
