@@ -186,3 +186,20 @@ def test_application_features_match_pandas(spark):
             assert hot[(row["app_id"], c)] == block
             expect += block
         assert got[row["app_id"]] == pytest.approx(expect)
+
+
+SQL_CASES = [
+    (preparation.half_split, "ordered_halves"),
+    (preparation.head_rows, "first_client_rows"),
+    (preparation.impute_median, "median_filled_applications"),
+    (preparation.impute_mode, "mode_filled_applications"),
+    (preparation.features_and_label, "key_label_features"),
+]
+
+
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[1] for c in SQL_CASES])
+def test_matches_reference_sql(spark, job, sql, sf):
+    from oracle import assert_same
+    from riskflow.plans import reference_sql
+    assert_same(job(spark, tables(sf)), tables(sf), reference_sql.load(sql))

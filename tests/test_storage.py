@@ -42,9 +42,17 @@ def test_missing_csv_is_an_error(spark, tmp_path):
 def test_json_report_round_trip_is_exact(spark, tmp_path):
     back = storage.sink_json_report(spark, tables("0.01"), str(tmp_path / "reports"))
     from riskflow.plans import monitoring
-    want = {r["column_name"]: tuple(r) for r in monitoring.drift_table(spark, tables("0.01")).collect()}
+    # the read-back equals what was written, exactly
+    written = spark.read.json(str(tmp_path / "reports" / "drift_table"))
+    exact = {r["column_name"]: r["statistic"] for r in written.collect()}
     got = {r["column_name"]: tuple(r) for r in back.collect()}
-    assert got == want
+    assert {k: v[3] for k, v in got.items()} == exact
+    # and a fresh computation agrees up to the order of floating-point partial sums
+    want = {r["column_name"]: tuple(r) for r in monitoring.drift_table(spark, tables("0.01")).collect()}
+    assert set(got) == set(want)
+    for k in got:
+        assert got[k][:3] == want[k][:3] and got[k][4:] == want[k][4:]
+        assert got[k][3] == pytest.approx(want[k][3], rel=1e-12)
     report = spark.read.json(str(tmp_path / "reports" / "classification_report"))
     assert report.count() == 5
 
