@@ -25,7 +25,6 @@ or Jensen-Shannon.  All cut-offs are parameters.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
