@@ -336,6 +336,30 @@ def drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            "statistic", "drifted", "month_share")
 
 
+def drift_by_segment(spark: SparkSession, tables_dir: str, segment: str = "contract_type") -> DataFrame:
+    """Drift of applications against borrowers within each value of a segment column.
+
+    Both sides are cut by the same column (contract type by default); the shared profile
+    columns other than the segment are compared inside every segment present on both
+    sides, with the same tests and cut-offs as the whole-population report.
+    """
+    ref, cur = sides(spark, tables_dir)
+    names = [n for n in shared_columns(ref, cur, PROFILE_NAMES) if n != segment]
+    specs = D.specs_for(ref, names)
+    seg = F.col(segment).cast("string")
+    ref = ref.where(seg.isNotNull())
+    cur = cur.where(seg.isNotNull())
+    both = ref.select(seg.alias("s")).distinct().join(cur.select(seg.alias("s")).distinct(), "s")
+    kept = [r["s"] for r in both.collect()]
+    counts = D.value_counts(D.long_values(ref.where(seg.isin(kept)), specs, seg),
+                            D.long_values(cur.where(seg.isin(kept)), specs, seg))
+    stats, numeric, cat = D.drift_results(counts, specs)
+    table = D.drift_table(stats, numeric, cat)
+    share = D.dataset_drift(table).select(D.SEG, F.col("share").alias("segment_share"))
+    return table.join(share, D.SEG).select(F.col(D.SEG).alias("segment"), "column_name", "test",
+                                           "statistic", "drifted", "segment_share")
+
+
 def drift_monitoring_run(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Whole monitoring job: reports written as JSON and Parquet, alert decided and recorded."""
     out = output or work_folder(spark, "monitoring")

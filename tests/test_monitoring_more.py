@@ -74,3 +74,25 @@ def test_target_drift_rows(spark):
     rows = {r["column_name"]: r for r in monitoring.target_drift(spark, tables("0.01")).collect()}
     assert set(rows) == {"target", "prediction"}
     assert rows["target"]["test"] in ("z", "jensen_shannon")
+
+
+def test_segment_drift_equals_filtered_runs(spark):
+    d = tables("0.01")
+    rows = monitoring.drift_by_segment(spark, d).collect()
+    segments = sorted({r["segment"] for r in rows})
+    assert segments
+    ref = read_distinct(spark, d, "borrowers")
+    cur = read_distinct(spark, d, "applications")
+    names = [n for n in PROFILE_NAMES if n != "contract_type"]
+    specs = D.specs_for(ref, names)
+    for s in segments:
+        counts = D.value_counts(D.long_values(ref.where(F.col("contract_type") == s), specs),
+                                D.long_values(cur.where(F.col("contract_type") == s), specs))
+        stats, num, cat = D.drift_results(counts, specs)
+        table = {r["column_name"]: r for r in D.drift_table(stats, num, cat).collect()}
+        mine = [r for r in rows if r["segment"] == s]
+        assert {r["column_name"] for r in mine} == set(table)
+        for r in mine:
+            t = table[r["column_name"]]
+            assert r["test"] == t["test"] and r["drifted"] == t["drifted"]
+            assert r["statistic"] == pytest.approx(t["statistic"], rel=1e-12, abs=1e-15)
