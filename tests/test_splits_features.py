@@ -203,3 +203,25 @@ def test_matches_reference_sql(spark, job, sql, sf):
     from oracle import assert_same
     from riskflow.plans import reference_sql
     assert_same(job(spark, tables(sf)), tables(sf), reference_sql.load(sql))
+
+
+def test_running_totals_carry_across_arrow_batches(spark):
+    rng = np.random.default_rng(11)
+    rows = [(str(rng.integers(0, 3)), float(v), int(rng.integers(1, 4)))
+            for v in rng.permutation(3000)]
+    df = spark.createDataFrame(rows, "g string, v double, c long")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r["g"], r["v"]): (r["cum_c"], r["pv"]) for r in
+               running_totals(df, ["g"], ["v"], ["c"], prev_col="v", prev_name="pv").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    expect = {}
+    for g in {r[0] for r in rows}:
+        total, prev = 0, None
+        for _, v, c in sorted(r for r in rows if r[0] == g):
+            total += c
+            expect[(g, v)] = (total, prev)
+            prev = v
+    assert got == expect
