@@ -27,7 +27,7 @@ from riskflow.operators import training as TG
 from riskflow.plans import assembly, preparation
 from riskflow.plans.scoring import importance
 from riskflow.session import checkpoint_root, cut_lineage, work_folder
-from riskflow.sources import model_store
+from riskflow.sources import files, model_store
 
 SEARCH_PARALLELISM = 12
 
@@ -147,18 +147,11 @@ def _vector(prep: FE.Preprocessor):
 
 def _published(spark: SparkSession, tables_dir: str) -> str:
     out = publish_root(spark, tables_dir)
-    if not _exists(spark, f"{out}/run"):
+    if not files.path_exists(spark, f"{out}/run"):
         train_and_evaluate(spark, tables_dir, out)
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def load_unit(spark: SparkSession, path: str):
     """``(preprocessor, model, threshold)`` of a saved unit."""
     prep = FE.Preprocessor.load(spark, f"{path}/preprocessor")
