@@ -15,6 +15,7 @@ CASES = [
     (assembly.product_mix, "product_mix"),
     (assembly.fill_defaults, "activity_defaults"),
     (assembly.table_shapes, "table_shapes"),
+    (assembly.dataset_checks, "client_table_checks"),
 ]
 
 
