@@ -58,11 +58,27 @@ def gbt_fit(spark: SparkSession, tables_dir: str, output: str | None = None) ->
     return _scored(rows, model).select("client_id", "split", "probability")
 
 
+def _driver_gigabytes(spark: SparkSession) -> float:
+    text = (spark.conf.get("spark.driver.memory", None) or "1g").strip().lower()
+    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    if text[-1:] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / 1024 ** 3
+
+
+def search_parallelism(spark: SparkSession) -> int:
+    """Concurrent cross-validation fits: all of them, fewer on a small driver heap.
+
+    Every fit keeps its trees and bookkeeping on the driver while it runs.
+    """
+    return SEARCH_PARALLELISM if _driver_gigabytes(spark) >= 4 else 4
+
+
 def _search(spark: SparkSession, rows: DataFrame, prep: FE.Preprocessor, work: str):
     train = rows.where(F.col("split") == "train")
     return TG.grid_search(train.select("client_id", "target", "sample_weight", "features"),
                           train.select("client_id", "fold"), prep.feature_names, work,
-                          parallelism=SEARCH_PARALLELISM)
+                          parallelism=search_parallelism(spark))
 
 
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
