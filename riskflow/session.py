@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "riskflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = "16g") -> SparkSession:
     """Create or reuse a session with the settings every riskflow job assumes.
 
     UTC session time (timestamps in the tables are UTC), adaptive execution on so that
@@ -23,8 +24,10 @@ def build_session(master: str | None = None, app_name: str = "riskflow",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.driver.memory", "16g"))
+               .config("spark.ui.showConsoleProgress", "false"))
+    if driver_memory:
+        # only takes effect when this call starts the JVM (local sessions)
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
