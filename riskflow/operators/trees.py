@@ -182,7 +182,7 @@ def raw_output_expr(ens: TreeEnsemble, value_of) -> Column:
     return F.expr(raw_output_sql(ens, value_of))
 
 
-def columns_by_name(df_cols: list[str] | None = None):
+def columns_by_name():
     """Feature lookup for frames holding one column per feature (booleans as 1 and 0)."""
     return lambda name: f"CAST({quoted(name)} AS DOUBLE)"
 
