@@ -125,33 +125,48 @@ class BenchmarkIndex:
 def find_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
                   key: str = "doc_id", items_at_once: int = ITEMS) -> DataFrame:
     """Rows ``(key, item_id, first_word, n_words, similarity)``: each item's best window per text."""
-    spark = documents.sparkSession
-    ship_package(spark)
-    items = benchmark.select("item_id", "text").where("text is not null").distinct()
-    rounds = max(1, -(-items.count() // items_at_once))
-    kinds = [documents.schema[key], benchmark.schema["item_id"]]
-    schema = T.StructType([T.StructField(key, kinds[0].dataType), T.StructField("item_id", kinds[1].dataType),
+    kinds = [documents.schema[key].dataType, benchmark.schema["item_id"].dataType]
+    schema = T.StructType([T.StructField(key, kinds[0]), T.StructField("item_id", kinds[1]),
                            T.StructField("first_word", T.LongType()), T.StructField("n_words", T.LongType()),
                            T.StructField("similarity", T.DoubleType())])
 
-    def one_round(number: int) -> DataFrame:
-        # at most about items_at_once rows: an even share by hash
-        share = items.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).toArrow()
-        index = spark.sparkContext.broadcast(
-            (BenchmarkIndex(share["text"].to_pylist(), similarity), share["item_id"].combine_chunks()))
-
+    def found_by(index) -> DataFrame:
         def run(batches):
-            found_in, ids = index.value
+            items, ids = index.value
             for batch in blocks(batches):
-                rows = found_in.search(batch.column("text"))
+                rows = items.search(batch.column("text"))
                 text, item, start, score = (np.array(c) for c in zip(*rows)) if rows else [np.zeros(0, int)] * 4
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(key).take(pa.array(text)), ids.take(pa.array(item)), pa.array(start, pa.int64()),
-                     pa.array(found_in.lengths[item], pa.int64()), pa.array(score, pa.float64())], schema.names)
-
+                     pa.array(items.lengths[item], pa.int64()), pa.array(score, pa.float64())], schema.names)
         return documents.select(key, "text").mapInArrow(run, schema)
 
-    return reduce(DataFrame.union, map(one_round, range(rounds)))
+    return reduce(DataFrame.union, map(found_by, _indexes(documents.sparkSession, benchmark, similarity, items_at_once)))
+
+
+def without_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
+                     items_at_once: int = ITEMS) -> DataFrame:
+    """The rows of ``documents`` whose text holds no benchmark item."""
+    def cleaned_by(documents: DataFrame, index) -> DataFrame:
+        def run(batches):
+            for batch in blocks(batches):
+                clean = np.ones(batch.num_rows, bool)
+                clean[[row[0] for row in index.value[0].search(batch.column("text"))]] = False
+                yield batch.filter(pa.array(clean))
+        return documents.mapInArrow(run, documents.schema)
+
+    return reduce(cleaned_by, _indexes(documents.sparkSession, benchmark, similarity, items_at_once), documents)
+
+
+def _indexes(spark: SparkSession, benchmark: DataFrame, similarity: float, items_at_once: int):
+    """Broadcast indexes of about ``items_at_once`` items each, with the items' ids."""
+    ship_package(spark)
+    items = benchmark.select("item_id", "text").where("text is not null").distinct()
+    rounds = max(1, -(-items.count() // items_at_once))
+    for number in range(rounds):
+        share = items.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).toArrow()
+        index = BenchmarkIndex(share["text"].to_pylist(), similarity)
+        yield spark.sparkContext.broadcast((index, share["item_id"].combine_chunks()))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

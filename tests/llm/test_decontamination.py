@@ -3,7 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 from conftest import tables
-from riskflow.llm.decontamination import contaminated_documents, find_passages
+from riskflow.llm.decontamination import contaminated_documents, find_passages, without_passages
 
 
 def shingles(words):
@@ -48,6 +48,9 @@ def test_windows_equal_a_plain_search(spark):
         for r in find_passages(docs, bench, items_at_once=at_once).collect():
             got[r.doc_id, r.item_id].append(r.similarity)
         assert {k: max(v) for k, v in got.items()} == want
+        clean = without_passages(docs, bench, items_at_once=at_once)
+        assert clean.schema == docs.schema
+        assert {r.doc_id for r in clean.collect()} == {d for d, _ in texts} - {d for d, _ in want}
     assert len(want) > 20
     assert find_passages(docs, bench.limit(0)).count() == 0 == find_passages(docs.limit(0), bench).count()
 
