@@ -10,8 +10,9 @@ Frequent shingles come last in that order, which keeps common passages out of it
 shingles of a single document are skipped.  Both only save work: every pair that reaches the
 similarity is proposed, and every proposed pair is verified on its whole sets.
 
-Groups are what makes large families of near copies cheap: each document is compared with
-one leader per shared shingle, and those that link with it need not meet each other.
+Groups are what makes large families of near copies cheap: where many documents share
+shingles, each meets up to ``LEADERS`` of them first, and those united that way need not
+meet one by one.  Within an opened group, sets whose parities are too far apart are skipped.
 
 Defined results: A-Z equal a-z; a text of fewer than five words has its whole sequence as
 one shingle; a null or blank text has none and links with nothing, like a row without an
@@ -35,6 +36,8 @@ from riskflow.session import ship_package
 
 SHINGLE = 5
 PERCENT = 80
+CROWD = 16
+LEADERS = 24
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -43,6 +46,16 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].view(np.int64))
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """256 bits, each the parity of the set's shingles that fall on it, as four integers.
+
+    Every shingle that only one of two sets holds flips one bit, so the parities of similar
+    sets differ in few bits.
+    """
+    odd = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
@@ -111,9 +124,13 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc
     rows = documents.select(F.col(key).cast("long").alias("doc"), "text")
     texts = rows.where("doc is not null and text is not null").select("text")
 
-    ids = stored(_scan(rows, lambda batch, sets: [batch.column("doc"), pa.array([len(s) for s in sets], pa.int64()),
-                                                  pa.array([set_id(s) for s in sets], pa.int64())],
-                       "doc long, n long, id long"), "set-ids")
+    def describe(batch, sets):
+        bits = np.array([parity(s) for s in sets], np.int64).reshape(-1, 4)
+        return [batch.column("doc"), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([set_id(s) for s in sets], pa.int64()), *(pa.array(bits[:, i].copy()) for i in range(4))]
+
+    ids = stored(_scan(rows, describe, "doc long, n long, id long, p0 long, p1 long, p2 long, p3 long"), "set-ids")
+    parities = [f"p{i}" for i in range(4)]
     frequent = share(HashBitmap(_scan(texts, _frequent, "hash long"), "hash"))
 
     def prefix(shingles: np.ndarray) -> np.ndarray:
@@ -136,13 +153,15 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc
 
     matrix = stored(_scan(texts, entries, "token long, id long, n long").distinct(), "matrix")
 
-    # groups: each set meets the leader of every shingle it shares
-    leaders = (matrix.groupBy("token").agg(F.min(F.struct("id", "n")).alias("leader"), F.max("id").alias("last"))
-               .where("leader.id <> last").select("token", "leader"))
-    met = (matrix.join(stored(leaders, "leaders"), "token").where("id <> leader.id")
-           .groupBy("id", "leader", "n").agg(F.count("*").alias("overlap"))
-           .where(F.col("overlap") >= _missing(F.col("n"), F.col("leader.n"), percent)))
-    links = stored(verified(met.select(F.col("id").alias("a"), F.col("leader.id").alias("b")), texts, percent), "links")
+    # groups: in crowds around a shingle each set meets leaders, a pseudo-random one per shingle
+    crowds = (matrix.groupBy("token").agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("id", "token"), "id")).alias("leader"))
+              .where(F.col("members") > CROWD).select("token", F.col("leader.id").alias("leader")))
+    met = (matrix.join(stored(crowds, "crowds"), "token").groupBy("id", "n")
+           .agg(F.count("*").alias("crowded"), F.collect_set("leader").alias("leaders"))
+           .where(F.col("crowded") >= _missing(F.col("n"), F.col("n"), percent))
+           .withColumn("leaders", F.array_sort(F.transform("leaders", lambda l: F.struct(F.xxhash64("id", l), l.alias("id")))))
+           .select("id", F.explode(F.slice("leaders.id", 1, LEADERS)).alias("leader")).where("id <> leader"))
+    links = stored(verified(met.toDF("a", "b"), texts, percent), "links")
     grouped = components(links, "a", "b").toDF("id", "group")
     matrix = stored(matrix.join(grouped, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped")
 
@@ -159,10 +178,13 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc
     high = F.least("high", F.floor(n * 100 / percent))
     opened = (overlap.join(sizes, "other").where(low <= high)
               .where(F.col("overlap") >= F.least(_missing(n, low, percent), _missing(n, high, percent))))
-    members = stored(matrix.select(F.col("group").alias("other"), F.col("id").alias("member"), F.col("n").alias("m"))
-                     .distinct(), "members")
-    met = (opened.select("id", "n", "other").join(members, "other")
-           .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
+    sketches = stored(ids.select("id", *parities).distinct(), "sketches")
+    members = stored(matrix.select(F.col("group").alias("other"), "id", F.col("n").alias("m")).distinct().join(sketches, "id")
+                     .toDF("member", "other", "m", *(f"q{i}" for i in range(4))), "members")
+    apart = sum(F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"q{i}"))) for i in range(4))
+    met = (stored(opened.select("id", "n", "other").join(sketches, "id"), "opened").join(members, "other")
+           .where((F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+                  & (apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent))))
     more = verified(met.select(F.col("id").alias("a"), F.col("member").alias("b")), texts, percent)
 
     united = stored(components(links.union(more), "a", "b"), "united").toDF("id", "class")
