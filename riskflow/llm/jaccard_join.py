@@ -37,7 +37,7 @@ from riskflow.session import ship_package
 SHINGLE = 5
 PERCENT = 80
 CROWD = 16
-LEADERS = 24
+LEADERS = 8
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -81,8 +81,20 @@ def _frequent(batch, sets):
     return [_longs(found[count > 2])]
 
 
-def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set ids whose whole sets reach the similarity."""
+def _near(n: Column, m: Column, percent: int) -> Column:
+    """Whether two sets can be similar by their sizes and parities ``p0..p3`` and ``q0..q3``."""
+    apart = sum(F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"q{i}"))) for i in range(4))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (apart * (100 + percent) <= (n + m) * (100 - percent))
+
+
+def verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of set ids whose whole sets reach the similarity.
+
+    ``sketches`` holds ``(id, n, p0, p1, p2, p3)`` of every set.
+    """
+    pairs = (stored(pairs, "proposed").join(sketches.toDF("a", "n", "p0", "p1", "p2", "p3"), "a")
+             .join(sketches.toDF("b", "m", "q0", "q1", "q2", "q3"), "b")
+             .where(_near(F.col("n"), F.col("m"), percent)).select("a", "b"))
     pairs = stored(pairs, "pairs")
     wanted = texts.sparkSession.sparkContext.broadcast(
         HashBitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"))
@@ -130,7 +142,7 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc
                 pa.array([set_id(s) for s in sets], pa.int64()), *(pa.array(bits[:, i].copy()) for i in range(4))]
 
     ids = stored(_scan(rows, describe, "doc long, n long, id long, p0 long, p1 long, p2 long, p3 long"), "set-ids")
-    parities = [f"p{i}" for i in range(4)]
+    sketches = stored(ids.select("id", "n", "p0", "p1", "p2", "p3").distinct(), "sketches")
     frequent = share(HashBitmap(_scan(texts, _frequent, "hash long"), "hash"))
 
     def prefix(shingles: np.ndarray) -> np.ndarray:
@@ -161,7 +173,7 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc
            .where(F.col("crowded") >= _missing(F.col("n"), F.col("n"), percent))
            .withColumn("leaders", F.array_sort(F.transform("leaders", lambda l: F.struct(F.xxhash64("id", l), l.alias("id")))))
            .select("id", F.explode(F.slice("leaders.id", 1, LEADERS)).alias("leader")).where("id <> leader"))
-    links = stored(verified(met.toDF("a", "b"), texts, percent), "links")
+    links = stored(verified(met.toDF("a", "b"), sketches, texts, percent), "links")
     grouped = components(links, "a", "b").toDF("id", "group")
     matrix = stored(matrix.join(grouped, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped")
 
@@ -178,14 +190,11 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc
     high = F.least("high", F.floor(n * 100 / percent))
     opened = (overlap.join(sizes, "other").where(low <= high)
               .where(F.col("overlap") >= F.least(_missing(n, low, percent), _missing(n, high, percent))))
-    sketches = stored(ids.select("id", *parities).distinct(), "sketches")
-    members = stored(matrix.select(F.col("group").alias("other"), "id", F.col("n").alias("m")).distinct().join(sketches, "id")
-                     .toDF("member", "other", "m", *(f"q{i}" for i in range(4))), "members")
-    apart = sum(F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"q{i}"))) for i in range(4))
-    met = (stored(opened.select("id", "n", "other").join(sketches, "id"), "opened").join(members, "other")
-           .where((F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-                  & (apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent))))
-    more = verified(met.select(F.col("id").alias("a"), F.col("member").alias("b")), texts, percent)
+    members = stored(matrix.select(F.col("group").alias("other"), "id").distinct().join(sketches, "id")
+                     .toDF("member", "other", "m", "q0", "q1", "q2", "q3"), "members")
+    met = (stored(opened.select("id", "other").join(sketches, "id"), "opened").join(members, "other")
+           .where(_near(F.col("n"), F.col("m"), percent)))
+    more = verified(met.select(F.col("id").alias("a"), F.col("member").alias("b")), sketches, texts, percent)
 
     united = stored(components(links.union(more), "a", "b"), "united").toDF("id", "class")
     named = stored(ids.where("n > 0 and doc is not null").join(united, "id", "left")
