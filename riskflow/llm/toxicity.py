@@ -17,6 +17,7 @@ both classes nothing can be learned and every score is 0.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,18 +86,19 @@ def subwords(words: Words):
 
 
 def _bags(batches):
-    """One row per text: its distinct buckets and their shares of the text."""
+    """One row per text: its distinct buckets and how often each occurs (up to 65,535)."""
     for batch in blocks(batches):
         found = list(subwords(split_words(batch.column("text"), fold_case=True)))
-        ids, shares = [], []
+        ids, counted = [], []
         for i in range(batch.num_rows):
             bag = np.concatenate([b[at[i]:at[i + 1]] for b, at in found])
             distinct, counts = np.unique(bag, return_counts=True)
-            ids.append(distinct.astype(np.int32).tobytes())
-            shares.append((counts / (len(bag) + NEUTRAL)).astype(np.float32).tobytes())
+            # gaps between sorted buckets are small and compress well
+            ids.append(zlib.compress(np.diff(distinct, prepend=0).astype(np.int32).tobytes(), 1))
+            counted.append(zlib.compress(np.minimum(counts, 0xFFFF).astype(np.uint16).tobytes(), 1))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("toxic"), pa.array(ids, pa.binary()), pa.array(shares, pa.binary())],
-            ["toxic", "ids", "shares"])
+            [batch.column("toxic"), pa.array(ids, pa.binary()), pa.array(counted, pa.binary())],
+            ["toxic", "ids", "counts"])
 
 
 def fit(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> SubwordModel:
@@ -106,16 +108,16 @@ def fit(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> SubwordModel:
     """
     ship_package(labelled.sparkSession)
     rows = (labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
-            .mapInArrow(_bags, "toxic int, ids binary, shares binary").limit(max_texts).toArrow())
+            .mapInArrow(_bags, "toxic int, ids binary, counts binary").limit(max_texts).toArrow())
     toxic = np.asarray(rows["toxic"].to_pylist(), np.float64)
     if not len(toxic) or toxic.min() == toxic.max():
         return SubwordModel(np.zeros(BUCKETS, np.float32), -50.0 if not toxic.sum() else 50.0)
-    ids = [np.frombuffer(x.as_py(), np.int32) for x in rows["ids"]]
-    shares = [np.frombuffer(x.as_py(), np.float32) for x in rows["shares"]]
-    return train(ids, shares, toxic)
+    ids = [np.cumsum(np.frombuffer(zlib.decompress(x.as_py()), np.int32), dtype=np.int32) for x in rows["ids"]]
+    counts = [np.frombuffer(zlib.decompress(x.as_py()), np.uint16) for x in rows["counts"]]
+    return train(ids, counts, toxic)
 
 
-def train(ids: list[np.ndarray], shares: list[np.ndarray], toxic: np.ndarray, size: int = 8,
+def train(ids: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, size: int = 8,
           passes: int = 6, rate: float = 0.3, batch: int = 64, min_texts: int = 3,
           seed: int = 7) -> SubwordModel:
     """Joint gradient descent (Adagrad) on embeddings and softmax.
@@ -125,9 +127,13 @@ def train(ids: list[np.ndarray], shares: list[np.ndarray], toxic: np.ndarray, si
     that a score of 0.5 separates the held-back texts with the fewest errors.
     """
     rng = np.random.default_rng(seed)
-    known = np.bincount(np.concatenate(ids), minlength=BUCKETS) >= min_texts
-    shares = [share[known[bag]] for bag, share in zip(ids, shares)]
+    texts_with = np.zeros(BUCKETS, np.int32)
+    for bag in ids:
+        texts_with[bag] += 1
+    known = texts_with >= min_texts
+    shares = [count[known[bag]] / np.float32(count.sum() + NEUTRAL) for bag, count in zip(ids, counts)]
     ids = [bag[known[bag]] for bag in ids]
+    del counts
     rows = rng.normal(0, 1 / size, (BUCKETS, size)).astype(np.float32)
     softmax = rng.normal(0, 1, (size, 2)).astype(np.float32)
     bias = np.log([1 - toxic.mean(), toxic.mean()])
