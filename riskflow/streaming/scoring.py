@@ -2,10 +2,12 @@
 
 Requests arrive as files in a landing folder.  The stream validates every body with the
 same expression as the batch job, drops repeated deliveries of a request id with
-Spark's stateful deduplication (bounded by a watermark on ``received_at`` that exceeds the
-log's out-of-order delay, so state does not grow without end and no row counts as late),
-and scores accepted requests with the Production model compiled once into a column
-expression before the stream starts.
+Spark's stateful deduplication, and scores accepted requests with the Production model
+compiled once into a column expression before the stream starts.
+
+No watermark applies: a request may arrive any time after it was made and is still
+answered, once.  The state therefore keeps every request id seen, and nothing else of the
+request; sessions from ``build_session`` hold it in RocksDB, on disk instead of the heap.
 
 Each micro-batch writes its scores and its rejected requests to folders named after the
 batch id, overwriting them, so a batch replayed after a restart rewrites the same rows:
@@ -23,8 +25,6 @@ from riskflow.operators import trees as TR
 from riskflow.operators.requests import validate_requests
 from riskflow.sources.tables import SCHEMAS
 
-LATE_TOLERANCE = "7 days"
-
 
 def start_scoring(spark: SparkSession, source_dir: str, ens: TR.TreeEnsemble, output_dir: str,
                   checkpoint_dir: str, max_files_per_trigger: int | None = None,
@@ -33,9 +33,7 @@ def start_scoring(spark: SparkSession, source_dir: str, ens: TR.TreeEnsemble, ou
     reader = spark.readStream.schema(SCHEMAS["score_requests"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = (reader.parquet(source_dir)
-           .withWatermark("received_at", LATE_TOLERANCE)
-           .dropDuplicatesWithinWatermark(["request_id"]))
+    raw = reader.parquet(source_dir).dropDuplicates(["request_id"])
     checked = validate_requests(raw, len(ens.feature_names))
     value_of = TR.vector_by_position(ens, "features")
 

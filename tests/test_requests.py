@@ -5,6 +5,7 @@ import re
 import pytest
 
 from conftest import tables
+from riskflow.operators import requests
 from riskflow.plans import scoring
 from riskflow.sources.tables import read_table
 
@@ -71,3 +72,22 @@ def test_validation_matches_written_out_rules(spark, sf):
         assert r["client_id"] == cid
         if values is not None:
             assert r["features"] == pytest.approx(values)
+
+
+def test_bodies_are_strict_json(spark):
+    good = '{"client_id": 7, "features": [1]}'
+    # made-up bodies, most of them broken on purpose
+    cases = [
+        (good, None), ("\n\t " + good + " \r\n", None), (good + ' {"x": 2}', "malformed"),
+        (good + "}", "malformed"), (good + "]", "malformed"), (good + ', {"x": 2}', "malformed"),
+        (good + "] }", "malformed"), (good + ',"0"]', "malformed"), ("[" + good + "]", "malformed"),
+        ('{"client_id": 7, "client_id": 8, "features": [1]}', "malformed"), ("", "malformed"),
+        (" \n", "malformed"), (None, "malformed"), ("null", "malformed"), ("{}", "bad_client_id"),
+        ('{"client_id": "12", "features": ["1.5"]}', None),
+        ('{"client_id": "12\\n", "features": [1]}', "bad_client_id"),
+        ('{"client_id": 12, "features": ["1\\n"]}', "bad_features"),
+    ]
+    rows = spark.createDataFrame([(i, None, body) for i, (body, _) in enumerate(cases)],
+                                 "request_id long, received_at timestamp, body string")
+    got = {r["request_id"]: r["reason"] for r in requests.validate_requests(rows, 1).collect()}
+    assert [(cases[i][0], got[i]) for i in range(len(cases))] == cases

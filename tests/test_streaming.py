@@ -78,3 +78,14 @@ def test_scoring_stream_dedups_and_quarantines(spark, tmp_path):
     assert scores[1]["decision"] == 0 and scores[2]["decision"] == 1
     rejected = scoring.read_output(spark, out, "quarantine").collect()
     assert [(r["request_id"], r["reason"]) for r in rejected] == [(3, "malformed")]
+    # made-up deliveries weeks after the others: a first one and a repeat, then both again
+    late = [(4, t0 - dt.timedelta(days=40), '{"client_id": 5, "features": [0.9]}'), waves[0][1]]
+    for k, wave in enumerate([late, late], start=2):
+        spark.createDataFrame(wave, SCHEMAS["score_requests"]).coalesce(1).write.parquet(
+            str(tmp_path / f"stage{k}"))
+        for name in os.listdir(tmp_path / f"stage{k}"):
+            if name.endswith(".parquet"):
+                os.replace(tmp_path / f"stage{k}" / name, os.path.join(landing, f"w{k}.parquet"))
+        scoring.start_scoring(spark, landing, ens, out, ckpt).awaitTermination()
+        answered = [r["request_id"] for r in scoring.read_output(spark, out, "scores").collect()]
+        assert sorted(answered) == [1, 2, 4]
