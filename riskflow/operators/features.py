@@ -11,9 +11,11 @@ Fitting computes small statistics with distributed aggregations:
 
 The fitted state (one median and mode per column, the vocabularies and the output
 feature names) is the model; it is held by the driver like any fitted model and saved
-as one JSON document.  Applying it is a single projection: ``coalesce`` fills, a literal
-map looks up each category's slot, and ``transform`` writes the indicator block, so the
-dense feature array is built JVM-side for every row.
+as one JSON document.  Applying it is a single projection: ``coalesce`` fills, the slot of
+each category is looked up once per row in one constant array, and the indicator block is
+put together from zeros, a one and zeros.  The cost per row grows linearly with the width
+of the feature array.  The vocabularies have no size limit of their own: every row's dense
+array is as wide as all of them together.
 """
 
 from __future__ import annotations
@@ -27,8 +29,6 @@ from pyspark.sql import types as T
 
 from riskflow.operators.ordering import running_totals
 
-MAX_VOCABULARY = 100_000
-
 
 def numeric_value(df: DataFrame, name: str) -> Column:
     """A numeric feature as a double; booleans read as 1 and 0."""
@@ -95,12 +95,6 @@ def vocabularies(df: DataFrame, names: list[str], fills: dict[str, str | None])
                for n in names]
     long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.column_name", "e.v") \
         .where(F.col("v").isNotNull()).distinct()
-    sizes = {r["column_name"]: r["k"] for r in
-             long.groupBy("column_name").agg(F.count(F.lit(1)).alias("k")).collect()}
-    too_big = [n for n, k in sizes.items() if k > MAX_VOCABULARY]
-    if too_big:
-        raise ValueError(f"vocabulary of {too_big[0]} has {sizes[too_big[0]]} values; "
-                         f"one-hot coding supports at most {MAX_VOCABULARY}")
     rows = long.groupBy("column_name").agg(F.sort_array(F.collect_list("v")).alias("vs")).collect()
     found = {r["column_name"]: list(r["vs"]) for r in rows}
     return {n: found.get(n, []) for n in names}
@@ -141,11 +135,18 @@ class Preprocessor:
         vs = self.vocab[i]
         if not vs:
             return F.array().cast("array<double>")
-        slot = F.try_element_at(F.create_map(*[x for k, v in enumerate(vs)
-                                               for x in (F.lit(v), F.lit(k))]),
-                                F.coalesce(F.col(column).cast("string"), F.lit(self.modes[i])))
-        return F.transform(F.sequence(F.lit(0), F.lit(len(vs) - 1)),
-                           lambda k: F.when(k == slot, F.lit(1.0)).otherwise(F.lit(0.0)))
+        # folded into one constant when the query is planned
+        values = F.from_json(F.lit(json.dumps(vs)), "array<string>")
+        slot = F.array_position(values, F.coalesce(F.col(column).cast("string"), F.lit(self.modes[i])))
+
+        def block(at: Column) -> Column:
+            at = at.cast("int")
+            return F.when(at > 0, F.concat(F.array_repeat(F.lit(0.0), at - 1), F.array(F.lit(1.0)),
+                                           F.array_repeat(F.lit(0.0), len(vs) - at))) \
+                .otherwise(F.array_repeat(F.lit(0.0), len(vs)))
+
+        # binding the slot to a variable looks it up once, not once for each use
+        return F.element_at(F.transform(F.array(slot), block), 1)
 
     def features(self) -> Column:
         """The dense feature array: filled numerics, then every indicator block."""

@@ -225,3 +225,13 @@ def test_running_totals_carry_across_arrow_batches(spark):
             expect[(g, v)] = (total, prev)
             prev = v
     assert got == expect
+
+
+def test_one_hot_has_no_vocabulary_limit(spark):
+    n = 100_500
+    train = spark.range(n).selectExpr("1.0D x", "lpad(id, 7, '0') word")
+    prep = FE.fit_preprocessor(train, ["x"], ["word"])
+    rows = spark.createDataFrame([("0000000",), ("0100499",), ("unseen",)], "word string")
+    got = rows.select("word", prep.indicators("word").alias("f")).selectExpr(
+        "word", "size(f) n", "aggregate(f, 0D, (a, x) -> a + x) total", "array_position(f, 1D) at").collect()
+    assert [tuple(r) for r in got] == [("0000000", n, 1.0, 1), ("0100499", n, 1.0, n), ("unseen", n, 0.0, 0)]
