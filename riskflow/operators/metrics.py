@@ -175,14 +175,16 @@ def roc_auc_binned(scored: DataFrame, n_bins: int = 2000, accuracy: int = 20000)
     """Approximate ROC area from equal-frequency score bins.
 
     Bin edges come from a mergeable quantile sketch; rows are bucketed by binary search
-    on the JVM side, and pairs falling in the same bin count one half.  The error is at
+    on the JVM side, and pairs falling in the same bin count one half.  Every edge value has
+    a bin of its own, so scores that many rows share are not mixed with others.  The error is at
     most half the share of positive-negative pairs sharing a bin.  A bin holds about
     ``n / n_bins`` rows and the larger class has at least ``n / 2``, so the error stays
     below ``1 / n_bins`` (plus the sketch's small rank error).
     """
     probs = [i / n_bins for i in range(1, n_bins)]
     edges_row = scored.agg(F.percentile_approx("s", probs, accuracy).alias("e")).first()
-    edges = sorted(set(edges_row["e"] or []))
+    edges = sorted({x for e in edges_row["e"] or [] if math.isfinite(e)
+                    for x in (e, math.nextafter(e, math.inf))})
     splits = [-math.inf] + edges + [math.inf]
     if len(splits) < 3:
         splits = [-math.inf, 0.0, math.inf]

@@ -80,3 +80,9 @@ def test_classification_report(spark, worked):
     zero = spark.createDataFrame([(0, 0, 5, 0)], "tn long, fp long, fn long, tp long")
     z = {r["label"]: r for r in M.classification_report(zero).collect()}
     assert z["1"]["precision"] == 0.0 and z["0"]["f1"] == 0.0
+
+
+def test_binned_auc_keeps_heavy_ties_apart(spark):
+    scored = (spark.range(100_000).selectExpr("0 y", "0.5D s")
+              .union(spark.range(20).selectExpr("1 y", "0.6D s")))
+    assert M.roc_auc_binned(scored).first()["auc"] == 1.0
