@@ -108,9 +108,13 @@ def value_counts(reference: DataFrame, current: DataFrame) -> DataFrame:
 def column_stats(counts: DataFrame, specs: list[ColumnSpec], rules: DriftRules = RULES) -> DataFrame:
     """Per segment and column: distinct count, side totals, chosen test and cut-off."""
     kinds = F.create_map(*[x for s in specs for x in (F.lit(s.name), F.lit(s.kind))])
-    stats = counts.groupBy(SEG, "column_name").agg(
+    found = counts.groupBy(SEG, "column_name").agg(
         F.count(F.lit(1)).alias("n_distinct"), F.sum("n_ref").alias("n_reference"),
         F.sum("n_cur").alias("n_current"))
+    # a column without any value still has its row
+    names = F.explode(F.array(*[F.lit(s.name) for s in specs])).alias("column_name")
+    stats = (counts.select(SEG).distinct().select(SEG, names).join(found, [SEG, "column_name"], "left")
+             .fillna(0, ["n_distinct", "n_reference", "n_current"]))
     kind = kinds[F.col("column_name")]
     small = F.col("n_reference") <= rules.max_reference
     test = (F.when((kind == "num") & (F.col("n_distinct") > rules.max_categories),
@@ -206,7 +210,7 @@ def categorical_tests(counts: DataFrame, stats: DataFrame) -> DataFrame:
                      .alias("js_distance"), z.alias("z"), "n1", "n2")
     return out.select(
         "*",
-        F.when(F.col("unseen") > 0, F.lit(0.0)).otherwise(chi2_sf(F.col("chi_square"),
+        F.when(F.col("unseen") > 0, F.lit(0.0)).when(F.col("dof") == 0, F.lit(1.0)).otherwise(chi2_sf(F.col("chi_square"),
                                                                   F.col("dof").cast("double")))
         .alias("chi_p_value"),
         F.when((F.col("n1") > 0) & (F.col("n2") > 0), normal_two_sided(F.col("z")))
