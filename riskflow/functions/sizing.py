@@ -1,8 +1,8 @@
 """Size checks that guard broadcasts.
 
-A broadcast is only safe for a side whose size is bounded.  ``broadcast_if_small`` counts
-the rows of a candidate dimension (a cheap job over a small table) and adds the broadcast
-hint only below a row limit; above it the join falls back to a shuffle join that adaptive
+A broadcast is only safe for a side whose size is bounded.  ``broadcast_if_small`` measures
+a candidate dimension (a cheap job over a small table) and adds the broadcast hint only
+below a limit in bytes; above it the join falls back to a shuffle join that adaptive
 execution may still convert when run-time statistics allow.
 """
 
@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    return df
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` with a broadcast hint when its rows take at most ``max_bytes`` as text."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def spread(df: DataFrame) -> DataFrame:
