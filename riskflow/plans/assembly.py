@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.operators import assemble as asm
-from riskflow.session import work_folder
+from riskflow.session import finished, work_folder
 from riskflow.sources.tables import read_distinct, read_table
 
 
@@ -32,7 +32,7 @@ def build_client_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_client_table(df: DataFrame, path: str) -> None:
     """Store the client table as Parquet, replacing any earlier version at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    finished(df).parquet(path)
 
 
 def assemble_dataset(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def assemble_dataset(spark: SparkSession, tables_dir: str, output_path: str | No
     transactions), ``spent_<category>`` per category in name order, ``avg_interest_rate``
     and ``max_tenor`` (null for clients without categorised spend).
     """
-    path = output_path or work_folder(spark, "client_table")
+    path = output_path or work_folder(spark, "client_table", tables_dir)
     write_client_table(build_client_table(spark, tables_dir), path)
     return spark.read.parquet(path)
 

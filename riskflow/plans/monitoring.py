@@ -362,7 +362,7 @@ def drift_by_segment(spark: SparkSession, tables_dir: str, segment: str = "contr
 
 def drift_monitoring_run(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Whole monitoring job: reports written as JSON and Parquet, alert decided and recorded."""
-    out = output or work_folder(spark, "monitoring")
+    out = output or work_folder(spark, "monitoring", tables_dir)
     counts, specs, stats, numeric, cat = profile_drift(spark, tables_dir)
     table = D.drift_table(stats, numeric, cat)
     table.drop(D.SEG).coalesce(1).write.mode("overwrite").json(f"{out}/drift_table")

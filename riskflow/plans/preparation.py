@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from riskflow.operators import features as FE
 from riskflow.operators import splits as SP
 from riskflow.plans import assembly
-from riskflow.session import cut_lineage, work_folder
+from riskflow.session import cut_lineage, finished, work_folder
 from riskflow.sources.tables import NUMERIC_PROFILE, STRING_PROFILE, read_distinct
 
 HEAD_ROWS = 2000
@@ -222,14 +222,14 @@ def feature_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_feature_splits(rows: DataFrame, prep: FE.Preprocessor, path: str) -> None:
     """Rows partitioned by split (labels and weights on the row), plus the preprocessor."""
-    rows.write.mode("overwrite").partitionBy("split").parquet(f"{path}/rows")
+    finished(rows).partitionBy("split").parquet(f"{path}/rows")
     prep.save(rows.sparkSession, f"{path}/preprocessor")
 
 
 def materialize_feature_splits(spark: SparkSession, tables_dir: str,
                                output: str | None = None) -> DataFrame:
     """Whole feature job: split, fit on train, write features, labels and weights per split."""
-    path = output or work_folder(spark, "feature_splits")
+    path = output or work_folder(spark, "feature_splits", tables_dir)
     rows, prep = feature_splits(assembly.build_client_table(spark, tables_dir))
     write_feature_splits(rows, prep, path)
     return spark.read.parquet(f"{path}/rows").select("client_id", "split", "target",
@@ -238,7 +238,7 @@ def materialize_feature_splits(spark: SparkSession, tables_dir: str,
 
 def sink_feature_splits(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the feature splits, then describe each split read back from its own partition."""
-    path = output or work_folder(spark, "feature_splits")
+    path = output or work_folder(spark, "described_feature_splits", tables_dir)
     rows, prep = feature_splits(assembly.build_client_table(spark, tables_dir))
     write_feature_splits(rows, prep, path)
     parts = []

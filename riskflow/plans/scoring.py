@@ -156,7 +156,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, store: str | None = No
     """Save each registered version with its threshold, load it back by stage, describe it."""
     models = read_table(spark, tables_dir, "models")
     nodes = read_table(spark, tables_dir, "model_nodes")
-    root = store or work_folder(spark, "model_store")
+    root = store or work_folder(spark, "model_store", tables_dir)
     rows = []
     for stage in model_store.save_registry(models, nodes, root):
         ens = model_store.load_stage(spark, root, stage)

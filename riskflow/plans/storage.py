@@ -14,7 +14,7 @@ from riskflow.sources.tables import SCHEMAS, read_table
 
 def sink_csv(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the client table as headered CSV (replacing earlier output) and read it back."""
-    path = output or work_folder(spark, "client_table_csv")
+    path = output or work_folder(spark, "client_table_csv", tables_dir)
     client = assembly.build_client_table(spark, tables_dir)
     files.write_csv(client, path)
     return files.read_csv(spark, path, client.schema)
@@ -54,7 +54,7 @@ DRIFT_SCHEMA = ("column_name string, column_type string, test string, statistic
 
 def sink_json_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the drift report and the classification report as JSON; read the drift one back."""
-    path = output or work_folder(spark, "reports")
+    path = output or work_folder(spark, "reports", tables_dir)
     table = monitoring.drift_table(spark, tables_dir)
     files.write_json(table.coalesce(1), f"{path}/drift_table")
     scored = evaluation.borrower_risk(spark, tables_dir)

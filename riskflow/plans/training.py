@@ -11,9 +11,8 @@ scoring and explanation jobs find it.
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +25,10 @@ from riskflow.operators import splits as SP
 from riskflow.operators import training as TG
 from riskflow.plans import assembly, preparation
 from riskflow.plans.scoring import importance
-from riskflow.session import checkpoint_root, cut_lineage, work_folder
+from riskflow.session import cut_lineage, work_folder
 from riskflow.sources import files, model_store
 
-SEARCH_PARALLELISM = 12
+SEARCH_PARALLELISM = 4
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, FE.Preprocessor]:
@@ -54,38 +53,25 @@ def gbt_fit(spark: SparkSession, tables_dir: str, output: str | None = None) ->
     rows, _ = training_rows(spark, tables_dir)
     train = TG.as_training_rows(rows.where(F.col("split") == "train"))
     model = TG.fit_gbt(train, TG.GbtParams(100, 0.1, 3))
-    TG.save_model(model, f"{output or work_folder(spark, 'gbt_fit')}/model")
+    TG.save_model(model, f"{output or work_folder(spark, 'gbt_fit', tables_dir)}/model")
     return _scored(rows, model).select("client_id", "split", "probability")
 
 
-def _driver_gigabytes(spark: SparkSession) -> float:
-    text = (spark.conf.get("spark.driver.memory", None) or "1g").strip().lower()
-    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    if text[-1:] in units:
-        return float(text[:-1]) * units[text[-1]]
-    return float(text) / 1024 ** 3
-
-
-def search_parallelism(spark: SparkSession) -> int:
-    """Concurrent cross-validation fits: all of them, fewer on a small driver heap.
-
-    Every fit keeps its trees and bookkeeping on the driver while it runs.
-    """
-    return SEARCH_PARALLELISM if _driver_gigabytes(spark) >= 4 else 4
-
-
-def _search(spark: SparkSession, rows: DataFrame, prep: FE.Preprocessor, work: str):
+def _search(rows: DataFrame, prep: FE.Preprocessor, work: str, parallelism: int):
+    """Cross-validate all candidates, ``parallelism`` fits at a time; each keeps its trees on
+    the driver while it runs."""
     train = rows.where(F.col("split") == "train")
     return TG.grid_search(train.select("client_id", "target", "sample_weight", "features"),
                           train.select("client_id", "fold"), prep.feature_names, work,
-                          parallelism=search_parallelism(spark))
+                          parallelism=parallelism)
 
 
-def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def grid_search(spark: SparkSession, tables_dir: str,
+                parallelism: int = SEARCH_PARALLELISM) -> DataFrame:
     """Three-fold cross-validated AUC of the eight candidate settings; the best is refitted."""
     rows, prep = training_rows(spark, tables_dir)
-    work = work_folder(spark, "grid_search")
-    table = _search(spark, rows, prep, work)
+    work = work_folder(spark, "grid_search", tables_dir)
+    table = _search(rows, prep, work, parallelism)
     chosen = next(t for t in table if t["chosen"])
     refit = TG.fit_gbt(TG.as_training_rows(rows.where(F.col("split") == "train")),
                        TG.GbtParams(chosen["n_trees"], chosen["learning_rate"], chosen["max_depth"]))
@@ -98,9 +84,7 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_root(spark: SparkSession, tables_dir: str) -> str:
     """Where the trained unit for the tables at ``tables_dir`` is published."""
-    root = spark.conf.get("riskflow.outputDir", None) or checkpoint_root(spark) + "/riskflow"
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    return f"{root.rstrip('/')}/published/{key}"
+    return work_folder(spark, "published", tables_dir)
 
 
 def _evaluate(scored: DataFrame, threshold: float) -> tuple[float | None, float | None]:
@@ -110,7 +94,8 @@ def _evaluate(scored: DataFrame, threshold: float) -> tuple[float | None, float
     return auc, score
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str, publish: str | None = None) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, tables_dir: str, publish: str | None = None,
+                       parallelism: int = SEARCH_PARALLELISM) -> DataFrame:
     """Search, refit, tune the cost threshold on valid, evaluate, publish the unit.
 
     Writes below the publish folder: ``unit/`` (preprocessor, model, threshold),
@@ -119,7 +104,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, publish: str | None
     """
     out = publish or publish_root(spark, tables_dir)
     rows, prep = training_rows(spark, tables_dir)
-    table = _search(spark, rows, prep, f"{out}/search")
+    table = _search(rows, prep, f"{out}/search", parallelism)
     chosen = next(t for t in table if t["chosen"])
     params = TG.GbtParams(chosen["n_trees"], chosen["learning_rate"], chosen["max_depth"])
     model = TG.fit_gbt(TG.as_training_rows(rows.where(F.col("split") == "train")), params)
@@ -224,7 +209,7 @@ def full_retraining_run(spark: SparkSession, tables_dir: str, output: str | None
     The new version is also stored in the tree-model store at stage ``Staging`` with its
     threshold, next to the client table, the feature splits and the reports.
     """
-    out = output or work_folder(spark, "retraining")
+    out = output or work_folder(spark, "retraining", tables_dir)
     client_path = f"{out}/client_table"
     assembly.write_client_table(assembly.build_client_table(spark, tables_dir), client_path)
     checks = assembly.dataset_checks_of(spark.read.parquet(client_path))
@@ -232,7 +217,7 @@ def full_retraining_run(spark: SparkSession, tables_dir: str, output: str | None
     rows, prep = preparation.feature_splits(spark.read.parquet(client_path))
     preparation.write_feature_splits(rows, prep, f"{out}/feature_splits")
     run = train_and_evaluate(spark, tables_dir, f"{out}/published").first()
-    version = f"retrained-{os.path.basename(out)[:8]}"
+    version = f"retrained-{uuid.uuid4().hex[:8]}"
     ens = TG.to_ensemble(spark, f"{out}/published/unit/model", prep.feature_names, version,
                          run["optimal_threshold"])
     model_store.save_ensemble(spark, ens, "Staging", f"{out}/registry")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "riskflow",
@@ -23,6 +23,8 @@ def build_session(master: str | None = None, app_name: str = "riskflow",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if driver_memory:
@@ -49,13 +51,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def work_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the shared output root.
+def work_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The output folder of ``job`` over the tables at ``tables_dir``, the same on every run.
 
-    The root is ``riskflow.outputDir`` when set, else ``<checkpoint root>/riskflow``.
+    A later run replaces the output of an earlier one.  The folder lies below
+    ``riskflow.outputDir`` when set, else below ``<checkpoint root>/riskflow``, under a key
+    derived from the fully qualified location of the tables.
     """
     root = spark.conf.get("riskflow.outputDir", None) or checkpoint_root(spark) + "/riskflow"
-    return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    source = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = hashlib.sha1(files.makeQualified(source).toString().encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/{job}/{key}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -68,6 +75,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def finished(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces earlier output with the rows of ``df``.
+
+    The rows are computed into the checkpoint folder first, so a job that fails while
+    computing them leaves the earlier output as it was.
+    """
+    return cut_lineage(df).write.mode("overwrite")
+
+
 _SHIPPED: set[str] = set()
 
 
