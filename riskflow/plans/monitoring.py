@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskflow.functions.stats import ks_pvalue
 from riskflow.operators import drift as D
@@ -48,16 +49,34 @@ def shared_columns(ref: DataFrame, cur: DataFrame, names: list[str]) -> list[str
     return list(names)
 
 
-def profile_drift(spark: SparkSession, tables_dir: str, rules: D.DriftRules = D.RULES):
-    """Counts, specs and test results of the profile-column comparison."""
-    ref, cur = sides(spark, tables_dir)
-    names = shared_columns(ref, cur, PROFILE_NAMES)
-    specs = D.specs_for(ref, names)
+def compare(ref: DataFrame, cur: DataFrame, names: list[str], rules: D.DriftRules = D.RULES):
+    """Counts, specs and test results of the named columns of two frames."""
+    specs = D.specs_for(ref, shared_columns(ref, cur, names))
     counts = D.value_counts(D.long_values(ref, specs), D.long_values(cur, specs))
     stats, numeric, categorical = D.drift_results(counts, specs, rules)
     return counts, specs, stats, numeric, categorical
 
 
+def profile_drift(spark: SparkSession, tables_dir: str, rules: D.DriftRules = D.RULES):
+    """Counts, specs and test results of the profile-column comparison."""
+    return compare(*sides(spark, tables_dir), PROFILE_NAMES, rules)
+
+
+def drift_between(spark: SparkSession, reference_path: str, current_path: str,
+                  columns: list[str] | None = None, rules: D.DriftRules = D.RULES) -> DataFrame:
+    """Drift table of any two stored Parquet datasets.
+
+    ``columns`` are compared when given; otherwise every number, text and boolean column
+    that both datasets have.  A column typed differently on the two sides is an error.
+    """
+    ref, cur = spark.read.parquet(reference_path), spark.read.parquet(current_path)
+    plain = (T.NumericType, T.StringType, T.BooleanType)
+    names = columns or [f.name for f in ref.schema.fields
+                        if f.name in cur.columns and isinstance(f.dataType, plain)]
+    _, _, stats, numeric, categorical = compare(ref, cur, names, rules)
+    return _no_segment(D.drift_table(stats, numeric, categorical))
+
+
 def _no_segment(df: DataFrame) -> DataFrame:
     return df.drop(D.SEG)
 
@@ -277,7 +296,6 @@ def drift_ks_approx(spark: SparkSession, tables_dir: str, n_quantiles: int = 100
 
 def first_numeric(df: DataFrame, limit: int = 30, exclude: tuple[str, ...] = ("client_id",)):
     """The first ``limit`` integer, decimal or floating columns, in table order."""
-    from pyspark.sql import types as T
     out = []
     for f in df.schema.fields:
         if f.name in exclude:

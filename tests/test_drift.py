@@ -195,3 +195,22 @@ def test_matches_reference_sql(spark, job, sql, sf):
     from oracle import assert_same
     from riskflow.plans import reference_sql
     assert_same(job(spark, tables(sf)), tables(sf), reference_sql.load(sql))
+
+
+def test_column_without_values_keeps_its_row(spark):
+    specs = [D.ColumnSpec("x", "num", "double"), D.ColumnSpec("gone", "num", "double")]
+    df = spark.range(10).selectExpr("1D x", "cast(null as double) gone")
+    counts = D.value_counts(D.long_values(df, specs), D.long_values(df, specs))
+    stats, numeric, categorical = D.drift_results(counts, specs)
+    rows = {r["column_name"]: r for r in D.drift_table(stats, numeric, categorical).collect()}
+    assert rows.keys() == {"x", "gone"}
+    assert rows["gone"]["statistic"] is None and not rows["gone"]["drifted"]
+    assert categorical.where("column_name = 'x'").first()["chi_p_value"] == 1.0
+
+
+def test_drift_between_two_stored_datasets(spark, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    spark.range(3000).selectExpr("id % 100 same", "id % 100 moved", "'a' word", "1 only_here").write.parquet(first)
+    spark.range(3000).selectExpr("'a' word", "id % 100 same", "id % 100 + 80 moved", "now() at").write.parquet(second)
+    rows = {r["column_name"]: r["drifted"] for r in monitoring.drift_between(spark, first, second).collect()}
+    assert rows == {"same": False, "moved": True, "word": False}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from riskflow.plans import storage
+from riskflow.session import work_folder
 from riskflow.sources import files
 from riskflow.sources.tables import read_table
 
@@ -81,3 +82,18 @@ def test_source_profile_matches_pandas(spark, sf):
             r = got[(t, c)]
             assert (r["n_rows"], r["n_null"], r["n_distinct"], r["n_repeated_rows"]) == \
                 (n, nulls, distinct, n - d), (t, c)
+
+
+def test_failed_write_keeps_the_earlier_output(spark, tmp_path):
+    path = str(tmp_path / "out")
+    files.write_csv(spark.range(3), path)
+    broken = spark.range(3).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        files.write_csv(broken, path)
+    assert files.read_csv(spark, path, spark.range(1).schema).count() == 3
+
+
+def test_jobs_keep_one_output_per_source(spark, tmp_path):
+    first, other = str(tmp_path / "a"), str(tmp_path / "b")
+    assert work_folder(spark, "job", first) == work_folder(spark, "job", "file:" + first)
+    assert work_folder(spark, "job", first) != work_folder(spark, "job", other)
