@@ -2,9 +2,11 @@
 
 Each pass hashes every vector by which side of random hyperplanes it lies on, concatenates
 these bits and sorts by them, so that similar vectors tend to be neighbours.  Neighbours
-within a bounded window are compared exactly, and the verified pairs of all passes are
-united into components.  The number of passes follows from the size of the table: a pair at
-the threshold is missed by all of them with a probability of at most ``miss``.
+within a bounded window are compared exactly, and so are all vectors that share their
+leading bits, however many they are.  The verified pairs of all passes are united into
+components.  Two vectors share leading bits with a chance that depends on their angle alone,
+so however crowded a region is, a pair at the threshold is missed by all passes with a
+probability of at most ``miss``.
 
 Links are then counted inside components without listing them.  Members within half the
 threshold angle of a component's pivot all link with each other, so they are only counted;
@@ -33,17 +35,21 @@ NEIGHBOURS = 32
 MISS = 0.005
 BITS = 62
 BLOCK = 128
+CROWD_BLOCK = 1024
 
 
-def passes_needed(vectors: int, similarity: float, neighbours: int, miss: float) -> int:
-    """Passes after which a pair at the threshold was never within the window with chance ``miss``.
+def leading_bits(vectors: int, neighbours: int) -> int:
+    """Bits that tell apart ranges of at most ``neighbours`` vectors when these spread evenly."""
+    return max(0, math.ceil(math.log2(max(1, vectors) / neighbours)))
 
-    Two vectors at angle a share each bit with chance 1 - a / pi, and meet in a window once
-    they share about as many leading bits as it takes to tell the windows apart.
+
+def passes_needed(bits: int, similarity: float, miss: float) -> int:
+    """Passes after which a pair at the threshold never shared its leading bits with chance ``miss``.
+
+    Two vectors at angle a share each bit with chance 1 - a / pi.
     """
-    shared = max(1.0, math.log2(max(2, vectors) / neighbours) + 1)
-    meet = (1 - math.acos(similarity) / math.pi) ** shared
-    return max(2, math.ceil(math.log(miss) / math.log1p(-meet)))
+    meet = (1 - math.acos(similarity) / math.pi) ** bits
+    return 1 if meet == 1 else max(2, math.ceil(math.log(miss) / math.log1p(-meet)))
 
 
 def _groups(batch: pa.RecordBatch, *names: str) -> Iterator[tuple[int, int]]:
@@ -83,11 +89,73 @@ def _codes(passes: int, seed: int):
     return run
 
 
+def _crowd_links(unit: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """A spanning forest of the links among all rows of ``unit``.
+
+    Rows within half the threshold angle of a pivot all link with each other, so large
+    families are united by one comparison a row; blocks inside one component are skipped.
+    """
+    half = math.cos(math.acos(similarity) / 2 - 1e-9)
+    group = np.arange(len(unit))
+    rest = group.copy()
+    while len(rest) > CROWD_BLOCK:
+        pivots = rest[:: -(-len(rest) // 16)]
+        near = unit[rest] @ unit[pivots].T >= half
+        best = near.sum(0).argmax()
+        family, pivot = rest[near[:, best]], pivots[best]
+        if len(family) * 16 < len(rest):
+            break
+        group[family] = pivot
+        yield from ((int(pivot), x) for x in family[family != pivot].tolist())
+        rest = rest[~near[:, best]]
+    order = np.argsort(group, kind="stable")
+    parts = [order[i:i + CROWD_BLOCK] for i in range(0, len(order), CROWD_BLOCK)]
+    for i, left in enumerate(parts):
+        for right in parts[i:]:
+            if group[left[0]] == group[right[-1]] and len(np.unique(group[np.concatenate([left, right])])) == 1:
+                continue
+            linked = unit[left] @ unit[right].T >= similarity
+            while (fresh := linked & (group[left][:, None] != group[right])).any():
+                at = np.flatnonzero(fresh.any(1))
+                for a, b in zip(left[at].tolist(), right[fresh[at].argmax(1)].tolist()):
+                    ends = [a, b]
+                    for k in (0, 1):
+                        while group[ends[k]] != ends[k]:
+                            ends[k] = group[ends[k]]
+                    if ends[0] != ends[1]:
+                        group[ends[0]] = ends[1]
+                        yield a, b
+                while (group[group] != group).any():
+                    group = group[group]
+
+
 def _windows(similarity: float, neighbours: int):
-    """Compare each vector with the ``neighbours`` before it; emit a spanning forest of the links."""
+    """Compare each vector with the ``neighbours`` before it and with all of its code range.
+
+    Emits a spanning forest of the links.
+    """
+    key = ("pass", "label", "size", "range")
+
+    def crowded(parts):
+        if sum(part.num_rows for part in parts) <= neighbours + 1:
+            return  # the window holds them all
+        rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        node = rows.column("node").to_numpy()
+        unit = _unit(rows.column("embedding"), rows.column("size")[0].as_py())
+        found = np.array(list(_crowd_links(unit, similarity)), np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(node[found[:, k]], pa.int64()) for k in (0, 1)], ["a", "b"])
+
     def run(batches):
-        tail = None
+        tail, parts, open_range = None, [], None
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            for first, last in _groups(batch, *key):
+                if first or open_range != [batch.column(name)[0].as_py() for name in key]:
+                    yield from crowded(parts)
+                    parts = []
+                parts.append(batch.slice(first, last - first))
+            open_range = [parts[-1].column(name)[0].as_py() for name in key]
             fresh = 0
             if tail is not None:
                 fresh = tail.num_rows
@@ -104,6 +172,7 @@ def _windows(similarity: float, neighbours: int):
             tail = batch.slice(max(0, batch.num_rows - neighbours))
             kept = list(_forest(pairs))
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in kept], pa.int64()) for k in (0, 1)], ["a", "b"])
+        yield from crowded(parts)
     return run
 
 
@@ -159,12 +228,15 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY, neighbou
                       .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
                       .withColumn("size", F.size("embedding")), "vectors")
 
-    passes = passes_needed(distinct.count(), similarity, neighbours, miss)
+    bits = leading_bits(distinct.count(), neighbours)
+    passes = passes_needed(bits, similarity, miss)
     kept = distinct.select("label", "size", "node", "embedding")
     types = {f.name: f.dataType.simpleString() for f in kept.schema.fields}
     coded = kept.mapInArrow(_codes(passes, seed), "pass int, code long, " + ", ".join(f"`{n}` {t}" for n, t in types.items()))
-    order = ["pass", "label", "size", "code", "node"]
-    links = (coded.repartitionByRange(*order).sortWithinPartitions(*order)
+    # a range of codes stays whole; every pass has its own ranges, so a crowded one is a small share
+    ranges = ["pass", "label", "size", "range"]
+    links = (coded.withColumn("range", F.shiftright("code", BITS - bits))
+             .repartitionByRange(*ranges).sortWithinPartitions(*ranges, "code", "node")
              .mapInArrow(_windows(similarity, neighbours), "a long, b long"))
     united = stored(components(links, "a", "b"), "components")
 

@@ -49,6 +49,25 @@ def test_links_equal_all_pairs(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_pairs_in_a_crowded_region_are_found(spark):
+    rng = np.random.default_rng(2)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    centre = unit(rng.normal(size=64))
+    aside = lambda n: unit((v := rng.normal(size=(n, 64))) - np.outer(v @ centre, centre))
+    crowd = 0.8 ** 0.5 * centre + 0.2 ** 0.5 * aside(7000)  # cosines around 0.8: no links
+    partner = unit(crowd[:300] + 0.35 * unit(rng.normal(size=(300, 64))))  # cosines around 0.944
+    family = unit(unit(rng.normal(size=64)) + 0.01 * rng.normal(size=(2500, 64)))  # all linked
+    vectors = np.concatenate([crowd, partner, family, rng.normal(size=(10_000, 64))]).astype(np.float32)
+    exact = unit(vectors.astype(float))
+    links = np.concatenate([(exact[i:i + 1000] @ exact.T >= 0.93).sum(1) - 1 for i in range(0, len(exact), 1000)])
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r.n_links for r in near_duplicates(df).collect()}
+    planted = [i for i in range(7000, 7300) if links[i]]
+    assert len(planted) > 200
+    assert sum(got[i] == links[i] for i in planted) >= 0.98 * len(planted)
+    assert all(got[i] == links[i] for i in range(7300, 9800))
+
+
 def test_every_vector_has_a_row(spark):
     for sf in ("0.001", "odd"):
         assert near_duplicate_embeddings(spark, tables(sf)).count() == \
