@@ -1,6 +1,7 @@
 """Benchmark passages in documents, found by SimHashes of item-sized windows.
 
-For each benchmark item, every window of as many words is a suspect.  Windows and items are
+For each benchmark item, every window of as many words is a suspect; a text with fewer words
+is a single window.  Windows and items are
 fingerprinted with a 64-bit SimHash of their five-word shingles.  A fingerprint is cut into
 eight bytes; two fingerprints within ``RADIUS`` bits agree in at least one byte up to
 ``RADIUS // 8`` bits, so looking up each byte's close values returns every item within the
@@ -74,13 +75,13 @@ class BenchmarkIndex:
             self.marks[width] = np.zeros(1 << 20, bool)
             self.marks[width][known >> np.uint64(44)] = True
 
-    def needed(self, size: int) -> int:
-        """Shingles that a window must share with an item of the same size."""
+    def needed(self, size: int, window: int) -> int:
+        """Shingles that a window of ``window`` shingles must share with an item of ``size`` words."""
         total = size - min(SHINGLE, size) + 1
-        return int(np.ceil(2 * total * self.similarity / (1 + self.similarity) - 1e-9))
+        return int(np.ceil((total + window) * self.similarity / (1 + self.similarity) - 1e-9))
 
-    def search(self, texts: pa.Array) -> list[tuple[int, int, int, float]]:
-        """``(text, item, first word, similarity)`` of each item's best window in each text."""
+    def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, float]]:
+        """``(text, item, first word, words, similarity)`` of each item's best window in each text."""
         words = split_words(texts, fold_case=True)
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for width, known in self.known.items():
@@ -93,16 +94,18 @@ class BenchmarkIndex:
             first, last = words.bounds[:-1], np.maximum(words.bounds[1:] - width + 1, words.bounds[:-1])
             last = np.minimum(last, len(runs))
             first = np.minimum(first, last)
-            for text in np.flatnonzero(hits[last] - hits[first] >= min(map(self.needed, sizes))).tolist():
+            # the shortest window that can reach the similarity lies wholly within the item
+            least = int(np.ceil((min(sizes) - width + 1) * self.similarity - 1e-9))
+            for text in np.flatnonzero(hits[last] - hits[first] >= max(least, 1)).tolist():
                 self._search_text(text, runs[first[text]:last[text]], hits[first[text]:last[text] + 1], sizes, best)
-        return [(text, item, start, score) for (text, item), (score, start) in sorted(best.items())]
+        lengths = np.diff(words.bounds)
+        return [(text, item, start, int(min(self.lengths[item], lengths[text])), score)
+                for (text, item), (score, start) in sorted(best.items())]
 
     def _search_text(self, text, runs, hits, sizes, best):
         for size in sizes:
-            span = size - min(SHINGLE, size) + 1
-            if span > len(runs):
-                continue
-            starts = np.flatnonzero(hits[span:] - hits[:-span] >= self.needed(size))
+            span = min(size - min(SHINGLE, size) + 1, len(runs))
+            starts = np.flatnonzero(hits[span:] - hits[:-span] >= self.needed(size, span))
             for some in np.array_split(starts, -(-len(starts) // 256)) if len(starts) else ():
                 prints = np.array([simhash(signs(runs[i:i + span]).sum(0)) for i in some.tolist()])
                 found = np.bitwise_or.reduce([self.close[place][prints[:, place]] for place in range(8)])
@@ -135,10 +138,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, similarity: float
             items, ids = index.value
             for batch in blocks(batches):
                 rows = items.search(batch.column("text"))
-                text, item, start, score = (np.array(c) for c in zip(*rows)) if rows else [np.zeros(0, int)] * 4
+                text, item, start, length, score = (np.array(c) for c in zip(*rows)) if rows else [np.zeros(0, int)] * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(key).take(pa.array(text)), ids.take(pa.array(item)), pa.array(start, pa.int64()),
-                     pa.array(items.lengths[item], pa.int64()), pa.array(score, pa.float64())], schema.names)
+                     pa.array(length, pa.int64()), pa.array(score, pa.float64())], schema.names)
         return documents.select(key, "text").mapInArrow(run, schema)
 
     return reduce(DataFrame.union, map(found_by, _indexes(documents.sparkSession, benchmark, similarity, items_at_once)))

@@ -19,7 +19,7 @@ def plain(texts, items):
         target = shingles(want)
         for doc, body in texts:
             words = split(body)
-            for i in range(len(words) - len(want) + 1) if want else ():
+            for i in range(max(1, len(words) - len(want) + 1)) if want else ():
                 window = shingles(words[i:i + len(want)])
                 shared = sum((window & target).values())
                 score = shared / sum((window | target).values())
@@ -55,6 +55,16 @@ def test_windows_equal_a_plain_search(spark):
     assert find_passages(docs, bench.limit(0)).count() == 0 == find_passages(docs.limit(0), bench).count()
 
 
+def test_a_text_shorter_than_the_item_is_compared_whole(spark):
+    words = [f"w{i}" for i in range(38)]
+    texts = [(1, " ".join(words[:-2])), (2, " ".join(words[5:])), (3, " ".join(words[:-8])), (4, "w0 w1")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    got = sorted(map(tuple, find_passages(docs, bench).collect()))
+    assert got == [(1, 7, 0, 36, 32 / 34), (2, 7, 0, 33, 29 / 34)]
+    assert sorted(r.doc_id for r in without_passages(docs, bench).collect()) == [3, 4]
+
+
 def test_documents(spark):
     got = contaminated_documents(spark, tables("0.01"))
     bench = {r.item_id: r.text for r in spark.read.parquet(tables("0.01") + "/benchmark.parquet").collect()}
