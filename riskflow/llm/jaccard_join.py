@@ -112,6 +112,16 @@ def _missing(n: Column, m: Column, percent: int) -> Column:
     return F.greatest(F.ceil((n + m) * percent / (100 + percent) - 1e-9) - beyond, F.lit(1))
 
 
+def _missing_among(n: Column, low: Column, high: Column, percent: int) -> Column:
+    """The least that a set of ``n`` shingles must share with any set of ``low`` to ``high``.
+
+    Without rounding, the bound is lowest at one of the ends; rounding can take one more off
+    for a size in between.
+    """
+    ends = F.least(_missing(n, low, percent), _missing(n, high, percent))
+    return F.greatest(ends - (low < high).cast("int"), F.lit(1))
+
+
 def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id") -> DataFrame:
     """Rows ``(key, n_shingles, component_id)`` for every row of ``documents``.
 
@@ -177,7 +187,7 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc
     low = F.greatest("low", F.ceil(n * percent / 100))
     high = F.least("high", F.floor(n * 100 / percent))
     opened = (overlap.join(sizes, "other").where(low <= high)
-              .where(F.col("overlap") >= F.least(_missing(n, low, percent), _missing(n, high, percent))))
+              .where(F.col("overlap") >= _missing_among(n, low, high, percent)))
     sketches = stored(ids.select("id", *parities).distinct(), "sketches")
     members = stored(matrix.select(F.col("group").alias("other"), "id", F.col("n").alias("m")).distinct().join(sketches, "id")
                      .toDF("member", "other", "m", *(f"q{i}" for i in range(4))), "members")

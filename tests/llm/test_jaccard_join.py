@@ -2,9 +2,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables
-from riskflow.llm.jaccard_join import similar_documents, similar_groups
+from riskflow.llm.jaccard_join import _missing, _missing_among, similar_documents, similar_groups
 
 
 def plain(rows, percent=80):
@@ -56,6 +57,17 @@ def test_groups_equal_all_pairs(spark, percent):
     assert sorted(map(tuple, similar_groups(docs, percent).collect()), key=repr) == plain(rows, percent)
 
 
+def test_group_bound_holds_for_every_size_in_between(spark):
+    sizes = spark.range(1, 160)
+    n, low, m, high = (F.col(c) for c in ("n", "low", "m", "high"))
+    for percent in (80, 50):
+        near = (sizes.toDF("n").join(sizes.toDF("m"), F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+                .withColumn("low", F.explode(F.sequence(F.greatest(m - 6, F.ceil(n * percent / 100)), m)))
+                .withColumn("high", F.explode(F.sequence(m, F.least(m + 6, F.floor(n * 100 / percent))))))
+        assert near.where(_missing_among(n, low, high, percent) > _missing(n, m, percent)).isEmpty()
+        assert not near.where(F.least(_missing(n, low, percent), _missing(n, high, percent)) > _missing(n, m, percent)).isEmpty()
+
+
 def test_documents_equal_all_pairs(spark):
     for sf in ("0.001", "odd"):
         rows = [tuple(r) for r in spark.read.parquet(tables(sf) + "/documents.parquet").select("doc_id", "text").collect()]
