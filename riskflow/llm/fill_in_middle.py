@@ -44,10 +44,10 @@ class PieceTable:
         self.buffers = (text, memoryview(SENTINELS))
         self.pieces = [(0, 0, len(text))]
 
-    def cut(self, piece: int, at: int) -> None:
-        """Split a piece in two at a position of its buffer."""
-        buffer, start, end = self.pieces[piece]
-        self.pieces[piece:piece + 1] = [(buffer, start, at), (buffer, at, end)]
+    def cut(self, at: int) -> None:
+        """Split the last piece in two at a position of its buffer."""
+        buffer, start, end = self.pieces.pop()
+        self.pieces += [(buffer, start, at), (buffer, at, end)]
 
     def arrange(self, form: str) -> None:
         """Order prefix, middle and suffix as ``form`` says, each behind its sentinel."""
@@ -58,8 +58,8 @@ class PieceTable:
         text = bytes(self.buffers[0])
         for sentinel, _ in FORMS[form]:
             found = text.index(SENTINELS[slice(*sentinel)], self.pieces[-1][1])
-            self.cut(-1, found)
-            self.cut(-1, found + sentinel[1] - sentinel[0])
+            self.cut(found)
+            self.cut(found + sentinel[1] - sentinel[0])
         # an empty piece, then a sentinel before each part
         parts = {part: self.pieces[2 * i + 2] for i, (_, part) in enumerate(FORMS[form])}
         self.pieces = [parts[part] for part in range(3)]
@@ -116,7 +116,7 @@ def arranged(documents: DataFrame, key: str = "doc_id", seed: int = 1) -> DataFr
                           for cut in sorted((first % (n + 1), second % (n + 1)))]
                     sizes = [int(np.count_nonzero(character[a:b])) for a, b in ((begin, at[0]), at)]
                     for cut in at:
-                        table.cut(-1, cut - begin)
+                        table.cut(cut - begin)
                     table.arrange(form)
                 tables.append(table)
                 columns.append((n, form, *sizes, table.sha256()))
