@@ -36,9 +36,9 @@ THRESHOLD = 10
 COVERED_PERCENT = 50
 TOP = 2000
 #: Entries that a summary may hold before anything is taken off: 16 bytes each.
-CAPACITY = 1 << 21
+CAPACITY = 1 << 19
 #: Entries that a task gathers before it sends them.
-GATHERED = 1 << 21
+GATHERED = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
