@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskflow.operators import assemble as asm
 from riskflow.operators import trees as TR
 from riskflow.sources.tables import SCHEMAS
-from riskflow.streaming import refresh, scoring
+from riskflow.streaming import client_store, refresh, scoring
 
 
 def _txn(i, client, product, amount, days, minute):
@@ -40,10 +40,9 @@ def test_refresh_equals_batch_across_restart(spark, tmp_path):
             if name.endswith(".parquet"):
                 os.replace(tmp_path / f"stage{k}" / name, os.path.join(landing, f"w{k}.parquet"))
         seen += wave
-        query, cats = refresh.start_refresh(spark, landing, products, table, ckpt)
-        query.awaitTermination()
-        got = {r["client_id"]: r.asDict() for r in refresh.refreshed_activity(
-            borrowers, refresh.current_state(spark, table), cats).collect()}
+        refresh.start_refresh(spark, landing, borrowers, products, table, ckpt).awaitTermination()
+        got = {r["client_id"]: r.asDict() for r in client_store.read(spark, table).collect()}
+        cats = asm.product_categories(products)
         activity, present = asm.client_activity(
             spark.createDataFrame(seen, SCHEMAS["txns"]), products, cats)
         batch = {r["client_id"]: r.asDict() for r in asm.assemble_client_table(
@@ -55,6 +54,52 @@ def test_refresh_equals_batch_across_restart(spark, tmp_path):
     assert got[1]["n_transactions"] == 4 and got[4]["days_since_last"] == 999
 
 
+def test_an_update_rewrites_only_its_buckets(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = lambda ids, v: spark.createDataFrame([(i, v) for i in ids], "client_id long, v int")
+    client_store.create(rows(range(100), 0), table, buckets=16)
+    client_store.update(rows([3, 500], 1), table, 1)
+    assert sum(name.startswith("bucket") for name in os.listdir(f"{table}/version=1")) <= 2
+    client_store.update(rows([3], 2), table, 1)  # a repeated update changes nothing
+    client_store.update(rows([4], None), table, 2)
+    assert sorted(map(tuple, client_store.read(spark, table).collect())) == \
+        [(i, {3: 1, 4: None}.get(i, 0)) for i in range(100)]
+    with pytest.raises(ValueError):
+        client_store.update(rows([5], 3), table, 1)
+
+
+def test_a_snapshot_holds_all_rows_up_to_the_end_of_its_month(spark, tmp_path):
+    # made-up transactions over three months with a gap, an unknown and a null client and a repeat
+    at = lambda row, month, day: (*row[:7], dt.datetime(2025, 1, 1), dt.datetime(2025, month, day))
+    txns = [at(_txn(1, 1, 10, "5.00", 9, 0), 1, 3), at(_txn(2, 2, 11, "7.50", 8, 0), 1, 31),
+            at(_txn(2, 2, 11, "7.50", 8, 0), 1, 31), at(_txn(3, 1, 11, "2.50", 7, 0), 2, 1),
+            at(_txn(4, 9, 10, "1.00", 6, 0), 2, 2), at(_txn(5, None, 10, "1.00", 6, 0), 2, 2),
+            at(_txn(6, 1, None, None, None, 0), 5, 1)]
+    products = spark.createDataFrame([(10, "a", "card", 0.2, 12, dt.datetime(2020, 1, 1)),
+                                      (11, "b", "loan", 0.05, 60, dt.datetime(2020, 1, 1))], SCHEMAS["loan_products"])
+    borrowers = spark.createDataFrame([(1,), (2,), (2,), (3,)], "client_id long")
+    history = []
+    for cuts in ([7], [1, 4, 7]):  # the same rows in other batches and restarts
+        root = tmp_path / f"run{len(history)}"
+        landing, table, ckpt = (str(root / n) for n in ("landing", "table", "ckpt"))
+        for start, end in zip([0, *cuts], cuts):
+            spark.createDataFrame(txns[start:end], SCHEMAS["txns"]).coalesce(1).write.mode("append").parquet(landing)
+            refresh.start_monthly(spark, landing, borrowers, products, table, ckpt).awaitTermination()
+        for _ in range(2):  # closing again repeats no version
+            refresh.close_months(spark, table, borrowers, products)
+        history.append([tuple(r) for r in refresh.version_history(spark, table).collect()])
+        for version, rows in ((1, txns[:3]), (2, txns[:6]), (3, txns)):
+            activity, _ = asm.client_activity(spark.createDataFrame(rows, SCHEMAS["txns"]), products)
+            want = asm.assemble_client_table(borrowers.distinct(), activity, ["card", "loan"]).collect()
+            got = refresh.read_snapshot(spark, table, version).collect()
+            assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    assert history[0] == history[1] == [
+        (1, "2025-01", 3, 2, 3, 3, 20.0), (2, "2025-02", 3, 1, 3, 4, 22.5), (3, "2025-05", 1, 1, 3, 5, 22.5)]
+    spark.createDataFrame(txns[:1], SCHEMAS["txns"]).write.mode("append").parquet(landing)
+    with pytest.raises(Exception, match="closed"):
+        refresh.start_monthly(spark, landing, borrowers, products, table, ckpt).awaitTermination()
+
+
 def test_scoring_stream_dedups_and_quarantines(spark, tmp_path):
     nodes = {0: TR.Node(0, "x", 0.5, True, 1, 2, None, 10.0),
              1: TR.Node(1, None, None, False, None, None, -1.0, 6.0),
