@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskflow.operators import assemble as asm
 from riskflow.session import finished, work_folder
-from riskflow.sources.tables import read_distinct, read_table
+from riskflow.sources.tables import PROFILE_NAMES, read_distinct, read_table
 
 
 def load_sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -64,6 +64,17 @@ def _activity(spark: SparkSession, tables_dir: str):
                                read_table(spark, tables_dir, "loan_products"))
 
 
+def application_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct applications in the form of the client table.
+
+    An applicant has the profile of the application and the activity that the client table
+    would give its client id, whether or not it is a borrower.
+    """
+    applications = read_distinct(spark, tables_dir, "applications").select("app_id", "client_id", *PROFILE_NAMES, "target")
+    activity, present = _activity(spark, tables_dir)
+    return asm.assemble_client_table(applications, activity, present)
+
+
 def spend_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per client and product category, one column per category."""
     activity, present = _activity(spark, tables_dir)

@@ -6,6 +6,8 @@ applications; the sixteen applicant profile columns both tables share are compar
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ from riskflow.operators import trees as TR
 from riskflow.plans import assembly
 from riskflow.plans.scoring import production_model
 from riskflow.session import cut_lineage, work_folder
+from riskflow.sources.files import read_json, write_json
 from riskflow.sources.tables import PROFILE_NAMES, read_distinct
 
 ALERT_SHARE = 0.3
@@ -63,20 +66,39 @@ def profile_drift(spark: SparkSession, tables_dir: str, rules: D.DriftRules = D.
 
 
 def drift_between(spark: SparkSession, reference_path: str, current_path: str,
-                  columns: list[str] | None = None, rules: D.DriftRules = D.RULES) -> DataFrame:
+                  columns: list[str] | None = None, rules: D.DriftRules = D.RULES,
+                  leave_out: Collection[str] = ()) -> DataFrame:
     """Drift table of any two stored Parquet datasets.
 
     ``columns`` are compared when given; otherwise every number, text and boolean column
-    that both datasets have.  A column typed differently on the two sides is an error.
+    that both datasets have and ``leave_out`` does not name.  A column typed differently on
+    the two sides is an error.
     """
     ref, cur = spark.read.parquet(reference_path), spark.read.parquet(current_path)
     plain = (T.NumericType, T.StringType, T.BooleanType)
     names = columns or [f.name for f in ref.schema.fields
-                        if f.name in cur.columns and isinstance(f.dataType, plain)]
+                        if f.name in cur.columns and f.name not in leave_out and isinstance(f.dataType, plain)]
     _, _, stats, numeric, categorical = compare(ref, cur, names, rules)
     return _no_segment(D.drift_table(stats, numeric, categorical))
 
 
+def stored_dataset_drift(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Drift of the full client tables: historical borrowers against new applicants.
+
+    Both tables are stored, then compared from where they lie.  The report, with the share of
+    drifted columns and the alert on every row, is written as JSON and returned.
+    """
+    out = output or work_folder(spark, "stored_dataset_drift", tables_dir)
+    assembly.write_client_table(assembly.build_client_table(spark, tables_dir), f"{out}/reference")
+    assembly.write_client_table(assembly.application_records(spark, tables_dir), f"{out}/current")
+    table = drift_between(spark, f"{out}/reference", f"{out}/current", leave_out=("client_id", "app_id", "target"))
+    table = cut_lineage(table)
+    share = table.agg(F.avg(F.col("drifted").cast("double")).alias("drift_share"))
+    report = table.crossJoin(F.broadcast(share)).withColumn("alert", F.col("drift_share") >= ALERT_SHARE)
+    write_json(report, f"{out}/report")
+    return read_json(spark, f"{out}/report", report.schema)
+
+
 def _no_segment(df: DataFrame) -> DataFrame:
     return df.drop(D.SEG)
 

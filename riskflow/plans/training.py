@@ -4,16 +4,19 @@ The training rows (client table -> stratified split -> features fitted on train)
 checkpointed once per job: every boosting iteration and every cross-validation fit reads
 them again, and the checkpoint keeps those reads from recomputing the assembly.
 
-A trained *unit* - fitted preprocessor, MLlib model and decision threshold - is saved as
-one folder and published under a key derived from the source location, where the
-scoring and explanation jobs find it.
+A trained version - fitted preprocessor, MLlib model, its trees, decision threshold and
+reports - is one folder of a model store (:mod:`riskflow.sources.model_store`).  It serves a
+stage from the moment it is complete, and the scoring and explanation jobs load it by that
+stage.  Each folder of source tables has a store of its own.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import dataclass
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +26,16 @@ from riskflow.operators import metrics as M
 from riskflow.operators import shap as S
 from riskflow.operators import splits as SP
 from riskflow.operators import training as TG
+from riskflow.operators import trees as TR
 from riskflow.plans import assembly, preparation
 from riskflow.plans.scoring import importance
 from riskflow.session import cut_lineage, work_folder
 from riskflow.sources import files, model_store
+from riskflow.sources.tables import table_path
 
 SEARCH_PARALLELISM = 4
+STAGE = "Staging"
+SOURCES = ("borrowers", "txns", "loan_products")
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, FE.Preprocessor]:
@@ -57,12 +64,12 @@ def gbt_fit(spark: SparkSession, tables_dir: str, output: str | None = None) ->
     return _scored(rows, model).select("client_id", "split", "probability")
 
 
-def _search(rows: DataFrame, prep: FE.Preprocessor, work: str, parallelism: int):
+def _search(rows: DataFrame, prep: FE.Preprocessor, work: str, parallelism: int, grid: dict = TG.GRID):
     """Cross-validate all candidates, ``parallelism`` fits at a time; each keeps its trees on
     the driver while it runs."""
     train = rows.where(F.col("split") == "train")
     return TG.grid_search(train.select("client_id", "target", "sample_weight", "features"),
-                          train.select("client_id", "fold"), prep.feature_names, work,
+                          train.select("client_id", "fold"), prep.feature_names, work, grid,
                           parallelism=parallelism)
 
 
@@ -82,9 +89,9 @@ def grid_search(spark: SparkSession, tables_dir: str,
         "n_trees int, learning_rate double, max_depth int, mean_auc double, chosen boolean")
 
 
-def publish_root(spark: SparkSession, tables_dir: str) -> str:
-    """Where the trained unit for the tables at ``tables_dir`` is published."""
-    return work_folder(spark, "published", tables_dir)
+def store_of(spark: SparkSession, tables_dir: str) -> str:
+    """The store of the models trained on the tables at ``tables_dir``."""
+    return work_folder(spark, "trained_models", tables_dir)
 
 
 def _evaluate(scored: DataFrame, threshold: float) -> tuple[float | None, float | None]:
@@ -94,17 +101,24 @@ def _evaluate(scored: DataFrame, threshold: float) -> tuple[float | None, float
     return auc, score
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str, publish: str | None = None,
-                       parallelism: int = SEARCH_PARALLELISM) -> DataFrame:
-    """Search, refit, tune the cost threshold on valid, evaluate, publish the unit.
+RUN = ("n_trees int, learning_rate double, max_depth int, valid_auc double, "
+       "optimal_threshold double, business_cost_score double, holdout_auc double, "
+       "business_cost_holdout double, test_auc double, business_cost_test double")
+
 
-    Writes below the publish folder: ``unit/`` (preprocessor, model, threshold),
-    ``classification_report`` and ``importance`` (JSON, on valid) and ``run`` (parameters
-    and metrics as JSON).
+def train_version(spark: SparkSession, tables_dir: str, store: str, grid: dict = TG.GRID,
+                  parallelism: int = SEARCH_PARALLELISM) -> tuple[str, dict]:
+    """Search, refit, tune the cost threshold on valid, evaluate, and write a new version.
+
+    Returns the version's name and what :func:`model_store.publish` lists for it; no stage
+    serves it yet.  Its folder also holds ``preprocessor``, ``model``, and as JSON
+    ``classification_report`` and ``importance`` (both on valid), ``run`` (parameters and
+    metrics) and ``grid``.
     """
-    out = publish or publish_root(spark, tables_dir)
+    out, version = model_store.new_folder(store), f"trained-{uuid.uuid4().hex[:8]}"
+    sources = files.state_of(spark, [table_path(tables_dir, name) for name in SOURCES])
     rows, prep = training_rows(spark, tables_dir)
-    table = _search(rows, prep, f"{out}/search", parallelism)
+    table = _search(rows, prep, f"{out}/search", parallelism, grid)
     chosen = next(t for t in table if t["chosen"])
     params = TG.GbtParams(chosen["n_trees"], chosen["learning_rate"], chosen["max_depth"])
     model = TG.fit_gbt(TG.as_training_rows(rows.where(F.col("split") == "train")), params)
@@ -116,29 +130,30 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, publish: str | None
     holdout_auc, holdout_cost = _evaluate(scored.where(F.col("split").isin("valid", "test")),
                                           threshold)
     test_auc, test_cost = _evaluate(scored.where(F.col("split") == "test"), threshold)
-    # the unit: preprocessor, model and threshold saved together
-    prep.save(spark, f"{out}/unit/preprocessor")
-    TG.save_model(model, f"{out}/unit/model")
-    spark.createDataFrame([(float(threshold), TG.params_json(params))],
-                          "threshold double, params string").coalesce(1) \
-        .write.mode("overwrite").json(f"{out}/unit/threshold")
+    prep.save(spark, f"{out}/preprocessor")
+    TG.save_model(model, f"{out}/model")
+    ens = TG.to_ensemble(spark, f"{out}/model", prep.feature_names, version, float(threshold))
+    model_store.write_ensemble(spark, ens, out)
     M.classification_report(M.confusion_counts(ys, threshold)).coalesce(1) \
-        .write.mode("overwrite").json(f"{out}/classification_report")
-    ens = TG.to_ensemble(spark, f"{out}/unit/model", prep.feature_names, "trained", threshold)
+        .write.json(f"{out}/classification_report")
     valid_rows = rows.where(F.col("split") == "valid")
-    shap_long = S.tree_shap(valid_rows, ens, ["client_id"], _vector(prep))
-    importance(shap_long).coalesce(1).write.mode("overwrite").json(f"{out}/importance")
+    importance(S.tree_shap(valid_rows, ens, ["client_id"], _vector(prep))).coalesce(1) \
+        .write.json(f"{out}/importance")
     metrics = (params.n_trees, params.learning_rate, params.max_depth, valid_auc,
                float(threshold), best, holdout_auc, holdout_cost, test_auc, test_cost)
-    result = spark.createDataFrame(
-        [metrics],
-        "n_trees int, learning_rate double, max_depth int, valid_auc double, "
-        "optimal_threshold double, business_cost_score double, holdout_auc double, "
-        "business_cost_holdout double, test_auc double, business_cost_test double")
-    result.coalesce(1).write.mode("overwrite").json(f"{out}/run")
-    spark.createDataFrame([(json.dumps(table),)], "grid string").coalesce(1) \
-        .write.mode("overwrite").json(f"{out}/grid")
-    return spark.read.schema(result.schema).json(f"{out}/run")
+    spark.createDataFrame([metrics], RUN).coalesce(1).write.json(f"{out}/run")
+    spark.createDataFrame([(json.dumps(table),)], "grid string").coalesce(1).write.json(f"{out}/grid")
+    return version, {"folder": out, "sources": sources}
+
+
+def train_and_evaluate(spark: SparkSession, tables_dir: str, store: str | None = None,
+                       stage: str = STAGE, grid: dict = TG.GRID,
+                       parallelism: int = SEARCH_PARALLELISM) -> DataFrame:
+    """Train a new version and let ``stage`` serve it; returns its parameters and metrics."""
+    store = store or store_of(spark, tables_dir)
+    version, entry = train_version(spark, tables_dir, store, grid, parallelism)
+    model_store.publish(spark, store, {version: entry}, {stage: version})
+    return spark.read.schema(RUN).json(f"{entry['folder']}/run")
 
 
 def _vector(prep: FE.Preprocessor):
@@ -146,42 +161,57 @@ def _vector(prep: FE.Preprocessor):
     return S.feature_vector([F.col("features")[i] for i in range(width)])
 
 
-def _published(spark: SparkSession, tables_dir: str) -> str:
-    out = publish_root(spark, tables_dir)
-    if not files.path_exists(spark, f"{out}/run"):
-        train_and_evaluate(spark, tables_dir, out)
-    return out
+@dataclass
+class Trained:
+    """A trained version, loaded from its store."""
+
+    prep: FE.Preprocessor
+    model: GBTClassificationModel
+    trees: TR.TreeEnsemble
+
+    def decide(self, clients: DataFrame, keep: list[str]) -> DataFrame:
+        """Preprocess rows with the client table's columns, score them and decide."""
+        rows = clients.select(*keep, self.prep.features().alias("features"))
+        threshold = F.lit(self.trees.decision_threshold)
+        return TG.predict(self.model, rows, keep).select(
+            *keep, "probability", threshold.alias("threshold"),
+            (F.col("probability") >= threshold).cast("int").alias("decision"))
 
 
-def load_unit(spark: SparkSession, path: str):
-    """``(preprocessor, model, threshold)`` of a saved unit."""
-    prep = FE.Preprocessor.load(spark, f"{path}/preprocessor")
-    model = TG.load_model(f"{path}/model")
-    threshold = spark.read.schema("threshold double, params string").json(
-        f"{path}/threshold").first()["threshold"]
-    return prep, model, threshold
+def load_trained(spark: SparkSession, store: str, version: str) -> Trained:
+    """Preprocessor, model and threshold of one version."""
+    folder = model_store.folder_of(spark, store, version)
+    return Trained(FE.Preprocessor.load(spark, f"{folder}/preprocessor"), TG.load_model(f"{folder}/model"),
+                   model_store.load_version(spark, store, version))
+
+
+def current_model(spark: SparkSession, tables_dir: str, stage: str = STAGE) -> Trained:
+    """The version that ``stage`` serves; trained first when there is none for these tables.
+
+    A version counts for the tables as they were when it was trained: after any change to
+    their files a new one is trained.
+    """
+    store = store_of(spark, tables_dir)
+    listed = model_store.contents(spark, store)
+    entry = listed["versions"].get(listed["stages"].get(stage), {})
+    if entry.get("sources") != files.state_of(spark, [table_path(tables_dir, name) for name in SOURCES]):
+        train_and_evaluate(spark, tables_dir, store, stage)
+    return load_trained(spark, store, model_store.version_at(spark, store, stage))
 
 
 def trained_shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean |Tree SHAP| of the published model over every valid row, top 20 features."""
-    out = _published(spark, tables_dir)
-    prep, _, threshold = load_unit(spark, f"{out}/unit")
-    ens = TG.to_ensemble(spark, f"{out}/unit/model", prep.feature_names, "trained", threshold)
-    rows, _ = training_rows(spark, tables_dir)
-    valid = rows.where(F.col("split") == "valid")
-    return importance(S.tree_shap(valid, ens, ["client_id"], _vector(prep)))
+    """Mean |Tree SHAP| of the trained model over every valid row, top 20 features."""
+    trained = current_model(spark, tables_dir)
+    client = assembly.build_client_table(spark, tables_dir)
+    split, _ = SP.stratified_split(client.where(F.col("target").isNotNull()).select("client_id", "target"))
+    valid = client.join(split.where(F.col("split") == "valid").select("client_id"), "client_id", "left_semi")
+    rows = valid.select("client_id", trained.prep.features().alias("features"))
+    return importance(S.tree_shap(rows, trained.trees, ["client_id"], _vector(trained.prep)))
 
 
 def score_raw_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the published unit to raw client-table rows: preprocess, score, decide."""
-    out = _published(spark, tables_dir)
-    prep, model, threshold = load_unit(spark, f"{out}/unit")
-    client = assembly.build_client_table(spark, tables_dir)
-    rows = client.select("client_id", prep.features().alias("features"))
-    scored = TG.predict(model, rows, ["client_id"])
-    return scored.select("client_id", "probability", F.lit(float(threshold)).alias("threshold"),
-                         (F.col("probability") >= F.lit(float(threshold))).cast("int")
-                         .alias("decision"))
+    """Apply the trained model to raw client-table rows: preprocess, score, decide."""
+    return current_model(spark, tables_dir).decide(assembly.build_client_table(spark, tables_dir), ["client_id"])
 
 
 def split_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,26 +233,23 @@ def split_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.withColumn("column_name", label[F.col("column_name")])
 
 
-def full_retraining_run(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def full_retraining_run(spark: SparkSession, tables_dir: str, output: str | None = None,
+                        grid: dict = TG.GRID) -> DataFrame:
     """End to end: assemble, prepare, search, tune, evaluate and publish a new version.
 
-    The new version is also stored in the tree-model store at stage ``Staging`` with its
-    threshold, next to the client table, the feature splits and the reports.
+    The new version serves stage ``Staging`` of the store ``registry``, next to the client
+    table and the feature splits.
     """
     out = output or work_folder(spark, "retraining", tables_dir)
-    client_path = f"{out}/client_table"
+    client_path, store = f"{out}/client_table", f"{out}/registry"
     assembly.write_client_table(assembly.build_client_table(spark, tables_dir), client_path)
     checks = assembly.dataset_checks_of(spark.read.parquet(client_path))
     assembly.require_checks(checks)
     rows, prep = preparation.feature_splits(spark.read.parquet(client_path))
     preparation.write_feature_splits(rows, prep, f"{out}/feature_splits")
-    run = train_and_evaluate(spark, tables_dir, f"{out}/published").first()
-    version = f"retrained-{uuid.uuid4().hex[:8]}"
-    ens = TG.to_ensemble(spark, f"{out}/published/unit/model", prep.feature_names, version,
-                         run["optimal_threshold"])
-    model_store.save_ensemble(spark, ens, "Staging", f"{out}/registry")
+    run = train_and_evaluate(spark, tables_dir, store, STAGE, grid).first()
     return spark.createDataFrame(
-        [(version, "Staging", run["n_trees"], run["learning_rate"], run["max_depth"],
+        [(model_store.version_at(spark, store, STAGE), STAGE, run["n_trees"], run["learning_rate"], run["max_depth"],
           len(prep.feature_names), run["valid_auc"], run["optimal_threshold"],
           run["business_cost_score"], run["holdout_auc"], run["business_cost_holdout"], out)],
         "model_version string, stage string, n_trees int, learning_rate double, "
