@@ -38,6 +38,8 @@ SHINGLE = 5
 PERCENT = 80
 CROWD = 16
 LEADERS = 24
+#: Bits of the parities that proposed pairs are checked by before their whole sets are fetched.
+WIDE_BITS = 2048
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -46,13 +48,13 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].view(np.int64))
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of the set's shingles that fall on it, as four integers.
+def parity(shingles: np.ndarray, bits: int = 256) -> np.ndarray:
+    """``bits`` bits, each the parity of the set's shingles that fall on it, as integers.
 
     Every shingle that only one of two sets holds flips one bit, so the parities of similar
     sets differ in few bits.
     """
-    odd = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    odd = np.bincount((shingles >> np.uint64(65 - bits.bit_length())).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -62,7 +64,7 @@ def prefix_length(n: int, percent: int) -> int:
 
 def _scan(texts: DataFrame, emit: Callable, schema: str | T.StructType) -> DataFrame:
     """Run ``emit(batch, shingle sets)`` over blocks of the texts; it returns Arrow columns."""
-    names = [part.split()[0] for part in schema.split(",")] if isinstance(schema, str) else schema.names
+    names = [part.split()[0] for part in schema.split(", ")] if isinstance(schema, str) else schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -81,9 +83,15 @@ def _frequent(batch, sets):
     return [_longs(found[count > 2])]
 
 
-def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set ids whose whole sets reach the similarity."""
-    pairs = stored(pairs, "pairs")
+def verified(pairs: DataFrame, texts: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of set ids whose whole sets reach the similarity.
+
+    Sets are long and most proposed pairs are far apart.  Their ``parities`` ``(id, n, wide)``
+    rule those out, so whole sets travel for few others than the links.
+    """
+    apart = F.aggregate(F.zip_with("wide_a", "wide_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda t, x: t + x)
+    pairs = stored(stored(pairs, "proposed").join(parities.toDF("a", "n_a", "wide_a"), "a").join(parities.toDF("b", "n_b", "wide_b"), "b")
+                   .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b"), "pairs")
     wanted = texts.sparkSession.sparkContext.broadcast(
         HashBitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"))
 
@@ -137,9 +145,10 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc
     def describe(batch, sets):
         bits = np.array([parity(s) for s in sets], np.int64).reshape(-1, 4)
         return [batch.column("doc"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([set_id(s) for s in sets], pa.int64()), *(pa.array(bits[:, i].copy()) for i in range(4))]
+                pa.array([set_id(s) for s in sets], pa.int64()), *(pa.array(bits[:, i].copy()) for i in range(4)),
+                pa.array([parity(s, WIDE_BITS) for s in sets], pa.list_(pa.int64()))]
 
-    ids = stored(_scan(rows, describe, "doc long, n long, id long, p0 long, p1 long, p2 long, p3 long"), "set-ids")
+    ids = stored(_scan(rows, describe, "doc long, n long, id long, p0 long, p1 long, p2 long, p3 long, wide array<long>"), "set-ids")
     parities = [f"p{i}" for i in range(4)]
     frequent = share(HashBitmap(_scan(texts, _frequent, "hash long"), "hash"))
 
@@ -171,7 +180,8 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc
            .where(F.col("crowded") >= _missing(F.col("n"), F.col("n"), percent))
            .withColumn("leaders", F.array_sort(F.transform("leaders", lambda l: F.struct(F.xxhash64("id", l), l.alias("id")))))
            .select("id", F.explode(F.slice("leaders.id", 1, LEADERS)).alias("leader")).where("id <> leader"))
-    links = stored(verified(met.toDF("a", "b"), texts, percent), "links")
+    wide = stored(ids.select("id", "n", "wide").dropDuplicates(["id"]), "parities")
+    links = stored(verified(met.toDF("a", "b"), texts, wide, percent), "links")
     grouped = components(links, "a", "b").toDF("id", "group")
     matrix = stored(matrix.join(grouped, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped")
 
@@ -195,7 +205,7 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, key: str = "doc
     met = (stored(opened.select("id", "n", "other").join(sketches, "id"), "opened").join(members, "other")
            .where((F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
                   & (apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent))))
-    more = verified(met.select(F.col("id").alias("a"), F.col("member").alias("b")), texts, percent)
+    more = verified(met.select(F.col("id").alias("a"), F.col("member").alias("b")), texts, wide, percent)
 
     united = stored(components(links.union(more), "a", "b"), "united").toDF("id", "class")
     named = stored(ids.where("n > 0 and doc is not null").join(united, "id", "left")

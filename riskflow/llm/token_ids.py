@@ -19,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from riskflow.llm.words import mix
+from riskflow.llm.words import mix, place_values
 
 _COVERED = 0x300
 _LETTER, _NUMBER, _BLANK, _OTHER = range(4)
@@ -37,8 +37,8 @@ def _kinds() -> np.ndarray:
 
 
 _KIND = _kinds()
-_WEIGHT = mix(np.arange(1, _COVERED + 1)) | np.uint64(1)
-_POWER = np.multiply.accumulate(np.full(_SLICE, 0xD1342543DE82EF95, np.uint64))
+_PLACES = 64
+_TABLE = place_values(np.tile(np.arange(_COVERED), _PLACES), np.repeat(np.arange(_PLACES), _COVERED))
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -145,10 +145,14 @@ class PieceEncoder:
             for k in range(i, j) if ends[j - 1] - starts[i] > _SLICE else ():  # one piece longer than a slice
                 hashes[k] = hash(joined[starts[k]:ends[k]]) & 0xFFFFFFFFFFFFFFFF
             if ends[j - 1] - starts[i] <= _SLICE:
-                # summed from the piece's own first power, so equal pieces hash alike anywhere
+                # summed over the places in the piece, so equal pieces hash alike anywhere
                 at = starts[i:j] - starts[i]
                 place = np.arange(ends[j - 1] - starts[i]) - np.repeat(at, ends[i:j] - starts[i:j])
-                hashes[i:j] = np.add.reduceat(_WEIGHT[codes[starts[i]:ends[j - 1]]] * _POWER[place], at)
+                part = codes[starts[i]:ends[j - 1]]
+                value = _TABLE[np.minimum(place, _PLACES - 1) * _COVERED + part]
+                far = np.flatnonzero(place >= _PLACES)
+                value[far] = place_values(part[far], place[far])
+                hashes[i:j] = np.add.reduceat(value, at)
             i = j
         distinct, where, slot = np.unique(mix(hashes), return_index=True, return_inverse=True)
         if len(self.known) > _KNOWN_PIECES:

@@ -33,6 +33,8 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 GRAMS = (3, 4, 5)
 TRAINING_TEXTS = 8000
+# Buckets found in fewer training texts stay untrained.
+MIN_TEXTS = 3
 # Neutral n-grams added to every text, so that a few words alone never decide a score.
 NEUTRAL = 600
 
@@ -86,7 +88,7 @@ def subwords(words: Words):
 
 
 def _bags(batches):
-    """One row per text: its distinct buckets and how often each occurs (up to 65,535)."""
+    """One row per text: its distinct buckets and how often each occurs."""
     for batch in blocks(batches):
         found = list(subwords(split_words(batch.column("text"), fold_case=True)))
         ids, counted = [], []
@@ -95,7 +97,7 @@ def _bags(batches):
             distinct, counts = np.unique(bag, return_counts=True)
             # gaps between sorted buckets are small and compress well
             ids.append(zlib.compress(np.diff(distinct, prepend=0).astype(np.int32).tobytes(), 1))
-            counted.append(zlib.compress(np.minimum(counts, 0xFFFF).astype(np.uint16).tobytes(), 1))
+            counted.append(zlib.compress(counts.astype(np.uint32).tobytes(), 1))
         yield pa.RecordBatch.from_arrays(
             [batch.column("toxic"), pa.array(ids, pa.binary()), pa.array(counted, pa.binary())],
             ["toxic", "ids", "counts"])
@@ -111,46 +113,58 @@ def fit(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> SubwordModel:
             .mapInArrow(_bags, "toxic int, ids binary, counts binary").limit(max_texts).toArrow())
     toxic = np.asarray(rows["toxic"].to_pylist(), np.float64)
     if not len(toxic) or toxic.min() == toxic.max():
-        return SubwordModel(np.zeros(BUCKETS, np.float32), -50.0 if not toxic.sum() else 50.0)
-    ids = [np.cumsum(np.frombuffer(zlib.decompress(x.as_py()), np.int32), dtype=np.int32) for x in rows["ids"]]
-    counts = [np.frombuffer(zlib.decompress(x.as_py()), np.uint16) for x in rows["counts"]]
-    return train(ids, counts, toxic)
+        return SubwordModel(np.zeros(BUCKETS, np.float32), -50.0)
 
+    def unpacked(name: str, i: int) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(rows[name][i].as_py()), np.uint32)
 
-def train(ids: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, size: int = 8,
-          passes: int = 6, rate: float = 0.3, batch: int = 64, min_texts: int = 3,
-          seed: int = 7) -> SubwordModel:
+    # the bags are unpacked one at a time, into two arrays of just the size needed
+    texts_with = np.zeros(BUCKETS, np.int32)
+    for i in range(len(toxic)):
+        texts_with[np.cumsum(unpacked("ids", i))] += 1
+    known = texts_with >= MIN_TEXTS
+    bounds = np.zeros(len(toxic) + 1, np.int64)
+    ids = np.empty(texts_with[known].sum(), np.int32)
+    shares = np.empty(len(ids), np.float32)
+    for i in range(len(toxic)):
+        bag, count = np.cumsum(unpacked("ids", i)), unpacked("counts", i)
+        kept = known[bag]
+        bounds[i + 1] = bounds[i] + kept.sum()
+        ids[bounds[i]:bounds[i + 1]] = bag[kept]
+        shares[bounds[i]:bounds[i + 1]] = count[kept] / np.float32(count.sum() + NEUTRAL)
+    del rows
+    return train(ids, shares, bounds, toxic)
+
+
+def train(ids: np.ndarray, shares: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, size: int = 8,
+          passes: int = 6, rate: float = 0.3, batch: int = 64, seed: int = 7) -> SubwordModel:
     """Joint gradient descent (Adagrad) on embeddings and softmax.
 
-    Buckets found in fewer than ``min_texts`` texts stay untrained and weigh nothing.
-    A tenth of the texts is held back to place the decision point: the bias is shifted so
-    that a score of 0.5 separates the held-back texts with the fewest errors.
+    Text i holds the buckets ``ids[bounds[i]:bounds[i + 1]]`` with their ``shares`` of its
+    mean.  Buckets that no text holds stay untrained and weigh nothing.  A tenth of the texts
+    is held back to place the decision point: the bias is shifted so that a score of 0.5
+    separates the held-back texts with the fewest errors.
     """
     rng = np.random.default_rng(seed)
-    texts_with = np.zeros(BUCKETS, np.int32)
-    for bag in ids:
-        texts_with[bag] += 1
-    known = texts_with >= min_texts
-    shares = [count[known[bag]] / np.float32(count.sum() + NEUTRAL) for bag, count in zip(ids, counts)]
-    ids = [bag[known[bag]] for bag in ids]
-    del counts
+    known = np.zeros(BUCKETS, bool)
+    known[ids] = True
     rows = rng.normal(0, 1 / size, (BUCKETS, size)).astype(np.float32)
     softmax = rng.normal(0, 1, (size, 2)).astype(np.float32)
     bias = np.log([1 - toxic.mean(), toxic.mean()])
     seen, seen_softmax = np.full(BUCKETS, 1e-8, np.float32), np.full(softmax.shape, 1e-8, np.float32)
-    order = rng.permutation(len(ids))
+    order = rng.permutation(len(toxic))
     # interleave the classes' held-back tenth so that both are present whenever possible
     held = np.concatenate([order[toxic[order] == c][::10] for c in (0, 1)])
     used = np.setdiff1d(order, held)
     for _ in range(passes):
         rng.shuffle(used)
         for at in range(0, len(used), batch):
-            part = [i for i in used[at:at + batch] if len(ids[i])]
+            part = [i for i in used[at:at + batch] if bounds[i] < bounds[i + 1]]
             if not part:
                 continue
-            bag = np.concatenate([ids[i] for i in part])
-            share = np.concatenate([shares[i] for i in part])
-            lengths = np.array([len(ids[i]) for i in part])
+            bag = np.concatenate([ids[bounds[i]:bounds[i + 1]] for i in part])
+            share = np.concatenate([shares[bounds[i]:bounds[i + 1]] for i in part])
+            lengths = np.array([bounds[i + 1] - bounds[i] for i in part])
             text = np.cumsum(lengths) - lengths
             mean = np.add.reduceat(rows[bag] * share[:, None], text, axis=0)
             logits = mean @ softmax + bias
@@ -169,7 +183,7 @@ def train(ids: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, si
             softmax -= 0.1 * rate * grad / np.sqrt(seen_softmax)
     weights = rows @ (softmax[:, 1] - softmax[:, 0]) * known
     prior = float(bias[1] - bias[0])
-    margins = prior + np.array([float(weights[ids[i]] @ shares[i]) for i in held])
+    margins = prior + np.array([float(weights[ids[bounds[i]:bounds[i + 1]]] @ shares[bounds[i]:bounds[i + 1]]) for i in held])
     return SubwordModel(weights.astype(np.float32), prior - _best_cut(margins, toxic[held]))
 
 
@@ -184,18 +198,18 @@ def _best_cut(margins: np.ndarray, toxic: np.ndarray) -> float:
     return float((edges[best] + edges[best + 1]) / 2)
 
 
-def score(texts: DataFrame, model: SubwordModel, column: str = "text") -> DataFrame:
-    """Append ``toxicity`` (0 to 1) to every row of ``texts``, replacing a column of that name."""
+def score(texts: DataFrame, model: SubwordModel, column: str = "text", output: str = "toxicity") -> DataFrame:
+    """Append ``output`` (0 to 1) to every row of ``texts``, replacing a column of that name."""
     spark = texts.sparkSession
-    texts = texts.drop("toxicity")
+    texts = texts.drop(output)
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in blocks(batches, column):
-            yield batch.append_column("toxicity", pa.array(shared.value.scores(batch.column(column))))
+            yield batch.append_column(output, pa.array(shared.value.scores(batch.column(column))))
 
-    schema = T.StructType([*texts.schema.fields, T.StructField("toxicity", T.DoubleType())])
+    schema = T.StructType([*texts.schema.fields, T.StructField(output, T.DoubleType())])
     return texts.mapInArrow(run, schema)
 
 

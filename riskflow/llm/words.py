@@ -1,8 +1,10 @@
 """Word and shingle fingerprints of Arrow text columns, computed column-wise with NumPy.
 
 A word is a run of bytes other than space and the control characters tab to carriage
-return.  Words are fingerprinted with a 64-bit polynomial over their UTF-8 bytes, so a
-block of texts needs a handful of array passes and no Python object per word.
+return.  A word's fingerprint is the sum of one pseudo-random 64-bit number per byte and place,
+so a block of texts needs a handful of array passes and no Python object per word.  The
+numbers follow no rule that texts could follow too, so different words share a fingerprint
+by chance only, however alike or regular they are.
 """
 
 from __future__ import annotations
@@ -18,18 +20,7 @@ _SLICE = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def _weights(fold_case: bool) -> np.ndarray:
-    """One odd 64-bit weight per byte; white space weighs nothing."""
-    order = np.arange(256, dtype=np.uint64)
-    if fold_case:
-        order[ord("A"):ord("Z") + 1] += np.uint64(32)
-    weights = mix(order + np.uint64(1)) | np.uint64(1)
-    weights[_SPACE] = 0
-    return weights
+_PLACES = 64
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -43,14 +34,34 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def place_values(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A pseudo-random number for each value (below 2 ** 16) at its place in a sequence."""
+    return mix((places.astype(np.uint64) + np.uint64(1)) << np.uint64(16) | values.astype(np.uint64))
 
 
-_TABLES = {True: _weights(True), False: _weights(False)}
-_UP, _DOWN = _powers(_BASE, _SLICE), _powers(_INVERSE, _SLICE)
+def _place_table(fold_case: bool) -> np.ndarray:
+    """:func:`place_values` of all bytes at the first places; white space weighs nothing."""
+    byte = np.arange(256)
+    if fold_case:
+        byte[ord("A"):ord("Z") + 1] += 32
+    table = place_values(np.tile(byte, _PLACES), np.repeat(np.arange(_PLACES), 256))
+    table.reshape(_PLACES, 256)[:, _SPACE] = 0
+    return table
+
+
+_TABLES = {True: _place_table(True), False: _place_table(False)}
+
+
+def _byte_values(data: np.ndarray, places: np.ndarray, fold_case: bool) -> np.ndarray:
+    values = _TABLES[fold_case][np.minimum(places, _PLACES - 1) << 8 | data]
+    far = np.flatnonzero(places >= _PLACES)
+    if len(far):
+        far = far[~_SPACE[data[far]]]
+        byte = data[far]
+        if fold_case:
+            byte = byte + np.uint8(32) * ((byte >= 65) & (byte <= 90))
+        values[far] = place_values(byte, places[far])
+    return values
 
 
 @dataclass
@@ -106,15 +117,18 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     last[:-1] &= ~solid[1:] | first[1:]
     ends = np.flatnonzero(last) + 1
     hashes = np.empty(len(starts), np.uint64)
-    table = _TABLES[fold_case]
     i = 0
     while i < len(starts):
-        origin = starts[i]
+        origin = int(starts[i])
         j = max(int(np.searchsorted(ends, origin + _SLICE, "right")), i + 1)
-        span = int(ends[j - 1] - origin)
-        up, down = (_UP, _DOWN) if span <= _SLICE else (_powers(_BASE, span), _DOWN)
-        at = starts[i:j] - origin
-        hashes[i:j] = np.add.reduceat(table[data[origin:origin + span]] * up[:span], at) * down[at]
+        if ends[i] - origin > _SLICE:  # one word longer than a slice
+            hashes[i] = sum((_byte_values(data[at:min(at + _SLICE, ends[i])], np.arange(at, min(at + _SLICE, ends[i])) - origin, fold_case)
+                             .sum(dtype=np.uint64) for at in range(origin, int(ends[i]), _SLICE)), np.uint64(0))
+        else:
+            at = starts[i:j] - origin
+            span = int(ends[j - 1] - origin)
+            places = np.arange(span) - np.repeat(at, np.diff(at, append=span))
+            hashes[i:j] = np.add.reduceat(_byte_values(data[origin:origin + span], places, fold_case), at)
         i = j
     return Words(data, starts, ends, mix(hashes), np.searchsorted(starts, offsets))
 

@@ -24,6 +24,13 @@ def test_stages_take_effect_and_keep_clean_documents(spark):
     assert corpus_pipeline.run(spark, folder).count() > 0
 
 
+def test_columns_with_the_names_of_results_are_kept(spark):
+    docs = spark.read.parquet(tables("0.001") + "/documents.parquet").selectExpr("*", "doc_id * 2 toxicity", "'mine' pii")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tables("0.001"))
+        assert kept.count() and not kept.where("toxicity <> doc_id * 2 or pii <> 'mine'").count(), name
+
+
 def test_odd_and_empty_tables(spark):
     assert corpus_pipeline.run(spark, tables("odd")).count() > 0
     docs = spark.read.parquet(tables("odd") + "/documents.parquet").limit(0)

@@ -21,6 +21,8 @@ def test_unseen_misspellings_score_like_the_word(spark):
 def test_one_class_or_no_labels(spark):
     empty = spark.createDataFrame([], "text string, toxic int")
     docs = spark.createDataFrame([("some words",)], "text string")
+    toxic = spark.createDataFrame([("some words", 1), ("others", 1)], "text string, toxic int")
+    assert toxicity.score(docs, toxicity.fit(toxic)).first().toxicity < 1e-9
     assert toxicity.score(docs, toxicity.fit(empty)).first().toxicity < 1e-9
 
 
