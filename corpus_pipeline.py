@@ -15,11 +15,15 @@ from riskflow.llm import decontamination, jaccard_join, packing, pii, toxicity
 from riskflow.llm.links import stored
 
 
+# private column names: documents may have columns named toxicity or pii
+SCORE, SPANS = "_toxicity_score", "_pii_spans"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose toxicity score is 0.5 or more."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = toxicity.fit(toxicity.training_rows(docs, labels))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return toxicity.score(docs, model, output=SCORE).where(F.col(SCORE) < 0.5).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +44,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets; ``n_chars`` follows the new text."""
-    clean = pii.detect(docs, pii.fit(docs)).withColumn("text", pii.redact(F.col("text"), F.col("pii")))
+    found = pii.detect(docs, pii.fit(docs), output=SPANS)
+    clean = found.withColumn("text", pii.redact(F.col("text"), F.col(SPANS)))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(docs.columns)
