@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskflow.functions.stats import chi2_sf, ks_pvalue, normal_two_sided
+from riskflow.functions.text import decimal_text
 from riskflow.operators.ordering import running_totals
 from riskflow.session import cut_lineage, ship_package
 
@@ -301,7 +302,7 @@ def distributions(counts: DataFrame, stats: DataFrame, specs: list[ColumnSpec],
     dtype = dtypes[F.col("column_name")]
     label = (F.when(F.col("cat").isNotNull(), F.col("cat"))
              .when(dtype == "int", F.col("num").cast("long").cast("string"))
-             .otherwise(F.col("num").cast("string")))
+             .otherwise(decimal_text(F.col("num"))))
     val_hist = t.where(~binned_cols).select(
         SEG, "column_name", label.alias("bin_label"), F.lit(None).cast("double").alias("lower"),
         F.lit(None).cast("double").alias("upper"), F.col("n_ref").alias("ref"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,11 +193,18 @@ def feature_splits(client: DataFrame) -> tuple[DataFrame, FE.Preprocessor]:
     Returns the rows ``(client_id, split, target, sample_weight, features)`` and the
     fitted preprocessor.  Only train rows reach the fit, so valid and test rows never
     influence a statistic.
+
+    A client without a target stops the job.  Such rows are counted while the rows are
+    stored, so the check costs no pass of its own.
     """
     labelled = client.where(F.col("target").isNotNull())
     split, quotas = SP.stratified_split(labelled.select("client_id", "target"))
     # read by every fitted statistic and by the final projection: materialised once
-    rows = cut_lineage(labelled.join(split.select("client_id", "split"), "client_id"))
+    checked = Observation()
+    counted = client.observe(checked, F.count_if(F.col("target").isNull()).alias("missing"))
+    rows = cut_lineage(counted.join(split.select("client_id", "split"), "client_id"))
+    if checked.get["missing"]:
+        raise ValueError(f"{checked.get['missing']} clients have no target")
     numeric, categorical = FE.split_columns(client, EXCLUDED)
     prep = FE.fit_preprocessor(rows.where(F.col("split") == "train"), numeric, categorical)
     w = class_weights(quotas)

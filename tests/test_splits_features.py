@@ -9,7 +9,7 @@ from conftest import tables
 from riskflow.operators import features as FE
 from riskflow.operators import splits as SP
 from riskflow.operators.ordering import row_numbers, running_totals
-from riskflow.plans import preparation
+from riskflow.plans import assembly, preparation
 from riskflow.sources.tables import NUMERIC_PROFILE, read_table
 
 
@@ -235,3 +235,12 @@ def test_one_hot_has_no_vocabulary_limit(spark):
     got = rows.select("word", prep.indicators("word").alias("f")).selectExpr(
         "word", "size(f) n", "aggregate(f, 0D, (a, x) -> a + x) total", "array_position(f, 1D) at").collect()
     assert [tuple(r) for r in got] == [("0000000", n, 1.0, 1), ("0100499", n, 1.0, n), ("unseen", n, 0.0, 0)]
+
+
+def test_a_missing_target_stops_the_feature_job(spark):
+    client = assembly.build_client_table(spark, tables("0.001"))
+    some = client.withColumn("target", F.when(F.col("client_id") % 10 > 0, F.col("target")))
+    missing = some.where("target is null").count()
+    assert missing
+    with pytest.raises(ValueError, match=f"^{missing} clients"):
+        preparation.feature_splits(some)
