@@ -72,6 +72,28 @@ def decide(spark: SparkSession, tables_dir: str) -> DataFrame:
                          .otherwise(F.lit("granted")).alias("outcome"))
 
 
+def staging_swap_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions on applications that promoting the Staging model would change.
+
+    One row for each pair of Production and Staging decision (0 grant, 1 refuse), with the
+    applications concerned, how many have a known outcome and the default rate of those.
+    All four pairs are present.
+    """
+    nodes, models = (read_table(spark, tables_dir, name) for name in ("model_nodes", "models"))
+    decided = read_distinct(spark, tables_dir, "applications")
+    kept = decided.columns
+    for stage in ("Production", "Staging"):
+        scored = TR.score(decided, TR.load_stage(models, nodes, stage), keep=kept)
+        kept = [*kept, f"{stage.lower()}_decision"]
+        decided = scored.withColumnRenamed("decision", kept[-1])
+    pair = ["production_decision", "staging_decision"]
+    counts = decided.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_applications"), F.count("target").alias("n_known"),
+                                        F.count_if(F.col("target") == 1).alias("n_defaults"))
+    pairs = spark.range(4).selectExpr("int(id div 2) as production_decision", "int(id % 2) as staging_decision")
+    return (pairs.join(counts, pair, "left").na.fill(0, ["n_applications", "n_known", "n_defaults"])
+            .withColumn("default_rate", F.try_divide("n_defaults", "n_known")))
+
+
 def checked_requests(spark: SparkSession, tables_dir: str, ens: TR.TreeEnsemble) -> DataFrame:
     requests = read_distinct(spark, tables_dir, "score_requests")
     return _validate(requests, len(ens.feature_names))
