@@ -13,7 +13,7 @@ a missing child id falls back to the heap position (children of node i are 2i+1
 right; and a split on an unknown feature sends every row the way a null would go.
 
 Scoring compiles each tree into nested ``CASE WHEN`` expressions.  The whole ensemble
-becomes one JVM-side column expression evaluated inside whole-stage code generation:
+becomes one JVM-side column expression, compiled in methods small enough for the JVM:
 no Python worker and no join against the node table on the scoring path, so scoring a
 billion rows costs one projection.  The node table itself is a bounded model artefact
 (its size is checked when it is loaded), like any fitted model held by the driver.
@@ -25,7 +25,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_MODEL_NODES = 1_000_000
@@ -197,10 +197,27 @@ def probability_expr(raw: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-raw))
 
 
+# the largest method, in bytes, that the JVM turns into machine code
+COMPILED_METHOD_BYTES = 8000
+
+
+def compile_in_small_methods(spark: SparkSession) -> None:
+    """Let Spark split generated code that the JVM would only interpret.
+
+    Whole-stage code generation puts an ensemble into one method, far above the size up to
+    which the JVM compiles methods.  Below this limit Spark generates the projection alone,
+    as many small methods.  A limit that the session sets itself stays.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(COMPILED_METHOD_BYTES))
+
+
 def score(df: DataFrame, ens: TreeEnsemble, value_of=None, keep: list[str] | None = None,
           threshold: float | None = None) -> DataFrame:
     """Add ``raw``, ``probability``, ``threshold`` and ``decision`` (1 = refuse) columns."""
     value_of = value_of or columns_by_name()
+    compile_in_small_methods(df.sparkSession)
     t = ens.decision_threshold if threshold is None else float(threshold)
     raw = raw_output_expr(ens, value_of)
     cols = keep if keep is not None else df.columns

@@ -7,7 +7,7 @@ scores whole tables in one projection (see :mod:`riskflow.operators.trees`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.operators import metrics as M
@@ -203,49 +203,40 @@ def tree_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.tree_shap(borrowers, ens, ["client_id"], _by_columns(ens))
 
 
-def importance(shap_long: DataFrame, top: int = SHAP_TOP) -> DataFrame:
-    """Features ranked by mean |shap|, ties to the smaller name; ranks 1 to ``top``.
+def importance(df: DataFrame, ens: TR.TreeEnsemble, vector: Column, top: int = SHAP_TOP) -> DataFrame:
+    """Features ranked by mean |shap| over ``df``, ties to the smaller name; ranks 1 to ``top``.
 
     The aggregate has one row per model feature, so the ranking window is bounded.
     """
-    means = shap_long.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
     w = Window.orderBy(F.col("mean_abs_shap").desc(), F.col("feature").asc())
-    return (means.select(F.row_number().over(w).cast("int").alias("rank"), "feature",
-                         "mean_abs_shap")
+    return (S.mean_contributions(df, ens, vector)
+            .select(F.row_number().over(w).cast("int").alias("rank"), "feature", "mean_abs_shap")
             .where(F.col("rank") <= top))
 
 
 def shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Production features ranked by mean absolute Tree SHAP value over all borrowers."""
-    return importance(tree_shap(spark, tables_dir))
-
-
-def _application_shap(spark: SparkSession, tables_dir: str):
     ens = production_model(spark, tables_dir)
-    apps = read_distinct(spark, tables_dir, "applications")
-    return ens, apps, S.tree_shap(apps, ens, ["app_id"], _by_columns(ens))
+    return importance(read_distinct(spark, tables_dir, "borrowers"), ens, _by_columns(ens))
 
 
 def shap_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application: largest contributions to the log-odds, the rest merged, ten rows at most."""
-    _, _, shap_long = _application_shap(spark, tables_dir)
-    return S.ranked_contributions(shap_long, "app_id", 10)
+    ens = production_model(spark, tables_dir)
+    apps = read_distinct(spark, tables_dir, "applications")
+    return S.top_contributions(apps, ens, ["app_id"], _by_columns(ens), 10, merge_rest=True) \
+        .select("app_id", F.inline("reasons"))
 
 
 def score_and_explain(spark: SparkSession, tables_dir: str, n_reasons: int = 3) -> DataFrame:
     """Score each application and attach its strongest reasons (feature, shap)."""
-    ens, apps, shap_long = _application_shap(spark, tables_dir)
-    w = Window.partitionBy("app_id").orderBy(F.abs("shap").desc(), F.col("feature").asc())
-    top = (shap_long.select("app_id", "feature", "shap", F.row_number().over(w).alias("r"))
-           .where(F.col("r") <= n_reasons)
-           .groupBy("app_id")
-           .agg(F.array_sort(F.collect_list(F.struct("r", "feature", "shap"))).alias("_t"))
-           .select("app_id", F.transform("_t", lambda x: F.struct(
-               x["feature"].alias("feature"), x["shap"].alias("shap"))).alias("reasons")))
-    scored = TR.score(apps, ens, keep=["app_id"]).select("app_id", "probability", "threshold",
-                                                         "decision")
-    return scored.join(top, "app_id", "left").select("app_id", "probability", "threshold",
-                                                     "decision", "reasons")
+    ens = production_model(spark, tables_dir)
+    decided = ["app_id", "probability", "threshold", "decision"]
+    apps = read_distinct(spark, tables_dir, "applications").withColumn("_values", _by_columns(ens))
+    scored = TR.score(apps, ens, keep=["app_id", "_values"])
+    top = S.top_contributions(scored, ens, decided, F.col("_values"), n_reasons)
+    return top.select(*decided, F.transform("reasons", lambda r: F.struct(
+        r["feature"].alias("feature"), r["shap"].alias("shap"))).alias("reasons"))
 
 
 def baseline_shap(spark: SparkSession, tables_dir: str) -> DataFrame:

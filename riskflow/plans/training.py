@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from riskflow.operators import drift as D
 from riskflow.operators import features as FE
 from riskflow.operators import metrics as M
-from riskflow.operators import shap as S
 from riskflow.operators import splits as SP
 from riskflow.operators import training as TG
 from riskflow.operators import trees as TR
@@ -137,7 +136,7 @@ def train_version(spark: SparkSession, tables_dir: str, store: str, grid: dict =
     M.classification_report(M.confusion_counts(ys, threshold)).coalesce(1) \
         .write.json(f"{out}/classification_report")
     valid_rows = rows.where(F.col("split") == "valid")
-    importance(S.tree_shap(valid_rows, ens, ["client_id"], _vector(prep))).coalesce(1) \
+    importance(valid_rows, ens, F.col("features")).coalesce(1) \
         .write.json(f"{out}/importance")
     metrics = (params.n_trees, params.learning_rate, params.max_depth, valid_auc,
                float(threshold), best, holdout_auc, holdout_cost, test_auc, test_cost)
@@ -156,11 +155,6 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, store: str | None =
     return spark.read.schema(RUN).json(f"{entry['folder']}/run")
 
 
-def _vector(prep: FE.Preprocessor):
-    width = prep.width
-    return S.feature_vector([F.col("features")[i] for i in range(width)])
-
-
 @dataclass
 class Trained:
     """A trained version, loaded from its store."""
@@ -206,7 +200,7 @@ def trained_shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     split, _ = SP.stratified_split(client.where(F.col("target").isNotNull()).select("client_id", "target"))
     valid = client.join(split.where(F.col("split") == "valid").select("client_id"), "client_id", "left_semi")
     rows = valid.select("client_id", trained.prep.features().alias("features"))
-    return importance(S.tree_shap(rows, trained.trees, ["client_id"], _vector(trained.prep)))
+    return importance(rows, trained.trees, F.col("features"))
 
 
 def score_raw_clients(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -294,3 +294,57 @@ def test_decision_summary_adds_up(spark):
     for r in months:
         assert 0 <= r["refusal_rate"] <= 1 and 0 < r["mean_probability"] < 1
         assert len(r["month"]) == 7
+
+
+def test_reasons_and_importance_agree_with_all_contributions(spark):
+    nodes = {0: TR.Node(0, "a", 0.0, True, 1, 2, None, 10.0), 1: TR.Node(1, "b", 1.0, False, 3, 4, None, 6.0),
+             2: TR.Node(2, "c", 5.0, True, 5, 6, None, 4.0),
+             **{i: TR.Node(i, None, None, False, None, None, v, c)
+                for i, v, c in ((3, -2.0, 4.0), (4, 1.0, 2.0), (5, 0.5, 1.0), (6, 3.0, 3.0))}}
+    ens = TR.TreeEnsemble("small", 0.1, ["b", "c", "a", "unused"], {0: nodes})
+    nan, inf = float("nan"), float("inf")
+    df = spark.createDataFrame([(1, 0.5, 2.0, -1.0), (2, None, nan, 3.0), (3, inf, None, None), (4, -inf, 7.0, nan)],
+                               "id long, b double, c double, a double").withColumn("unused", F.lit(None))
+    vector = S.feature_vector([F.col(n) for n in ens.feature_names])
+    full = {}
+    for r in S.tree_shap(df, ens, ["id"], vector).collect():
+        full.setdefault(r["id"], []).append(r)
+    given = {r["id"]: r.asDict() for r in df.collect()}
+    for key, rows in full.items():
+        assert {r["feature"]: repr(r["feature_value"]) for r in rows} == {
+            n: repr(given[key][n]) for n in ens.feature_names}
+    for top, merge in ((4, True), (3, True), (2, False)):
+        for r in S.top_contributions(df, ens, ["id"], vector, top, merge).collect():
+            ranked = sorted(full[r["id"]], key=lambda x: (-abs(x["shap"]), x["feature"]))
+            kept = ranked[:top - 1] if merge and top < 4 else ranked[:top]
+            want = [(i + 1, x["feature"], repr(x["feature_value"]), x["shap"]) for i, x in enumerate(kept)]
+            got = [(x["rank"], x["feature"], repr(x["feature_value"]), x["shap"]) for x in r["reasons"]]
+            assert got[:len(want)] == want
+            if merge and top < 4:
+                assert got[-1][:3] == (top, "2 other features", "None")
+                assert got[-1][3] == pytest.approx(sum(x["shap"] for x in ranked[top - 1:]))
+            assert len(got) == top
+    means = {r["feature"]: r["mean_abs_shap"] for r in S.mean_contributions(df, ens, vector).collect()}
+    for i, name in enumerate(ens.feature_names):
+        assert means[name] == pytest.approx(np.mean([abs(rows[i]["shap"]) for rows in full.values()]))
+    assert S.mean_contributions(df.limit(0), ens, vector).count() == 0
+
+
+def test_score_and_explain_matches_scores_and_reasons(spark):
+    for sf in ("0.01", "odd"):
+        d = tables(sf)
+        decided = {r["app_id"]: r["decision"] for r in scoring.score_batch(spark, d).collect()}
+        first = {}
+        for r in scoring.shap_reasons(spark, d).where("rank = 1").collect():
+            first[r["app_id"]] = r["feature"]
+        rows = scoring.score_and_explain(spark, d).collect()
+        assert len(rows) == len(decided)
+        for r in rows:
+            assert r["decision"] == decided[r["app_id"]]
+            assert len(r["reasons"]) == 3 and r["reasons"][0]["feature"] == first[r["app_id"]]
+
+
+def test_large_ensembles_are_compiled_in_small_methods(spark):
+    ens = scoring.production_model(spark, tables("0.01"))
+    TR.score(read_table(spark, tables("0.01"), "borrowers"), ens, keep=["client_id"])
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
