@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.operators import assemble as asm
+from riskflow.operators.point_in_time import known_at
 from riskflow.session import finished, work_folder
-from riskflow.sources.tables import PROFILE_NAMES, read_distinct, read_table
+from riskflow.sources.tables import PROFILE_NAMES, distinct_rows, read_distinct, read_table
 
 
 def load_sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -48,6 +49,23 @@ def assemble_dataset(spark: SparkSession, tables_dir: str, output_path: str | No
     return spark.read.parquet(path)
 
 
+def point_in_time_client_table(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """The client table as it was known when each borrower applied, stored and read back.
+
+    Only transactions loaded by ``applied_at`` count, and recency is measured from then, so a
+    default model trained on it learns nothing that came later.  Columns are those of
+    :func:`assemble_dataset`, with a ``spent_<category>`` column for every category of the
+    catalogue.
+    """
+    borrowers, txns, products = load_sources(spark, tables_dir)
+    borrowers = distinct_rows(borrowers, "borrowers")
+    categories = asm.product_categories(products)
+    activity, _ = asm.client_activity(known_at(txns, borrowers, "applied_at"), products, categories)
+    path = output_path or work_folder(spark, "client_table_at_application", tables_dir)
+    write_client_table(asm.assemble_client_table(borrowers, activity, categories), path)
+    return spark.read.parquet(path)
+
+
 def aggregate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-client transaction count, spend, mean ticket and recency (no defaults)."""
     return asm.aggregate_transactions(read_table(spark, tables_dir, "txns"))

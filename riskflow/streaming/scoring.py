@@ -54,6 +54,23 @@ def start_scoring(spark: SparkSession, source_dir: str, ens: TR.TreeEnsemble, ou
     return writer.start()
 
 
+def batch_latency(spark: SparkSession, runs: list[StreamingQuery]) -> DataFrame:
+    """Latency and throughput of the batches that ``runs`` of the stream have answered.
+
+    One row per batch, from the progress events that Spark keeps with each run (by default the
+    last hundred, see ``spark.sql.streaming.numRecentProgressUpdates``): ``batch_id``,
+    ``started_at``, ``n_requests`` read, ``seconds`` until their answers were stored, the part
+    of them spent in ``answering_seconds``, and ``requests_per_second``.
+    """
+    rows = [(p.batchId, p.timestamp, p.numInputRows, p.durationMs["triggerExecution"] / 1000,
+             p.durationMs["addBatch"] / 1000)
+            for run in runs for p in run.recentProgress if "addBatch" in p.durationMs]
+    listed = spark.createDataFrame(rows, "batch_id long, started_at string, n_requests long, seconds double, "
+                                         "answering_seconds double")
+    return (listed.withColumn("started_at", F.to_timestamp("started_at"))
+            .withColumn("requests_per_second", F.try_divide("n_requests", "seconds")))
+
+
 def read_output(spark: SparkSession, output_dir: str, name: str = "scores") -> DataFrame:
     """All rows written so far to ``scores`` or ``quarantine``."""
     return spark.read.option("basePath", f"{output_dir}/{name}").parquet(
