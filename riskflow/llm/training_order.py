@@ -1,39 +1,49 @@
 """Token sequences written in a keyed training order, for sequential and resumable reads.
 
-Documents are tokenised, joined end to end within each task and cut into sequences of one
-fixed length.  A keyed Feistel permutation gives every sequence its slot in the global
-order: it permutes the next power of four, and walks on from slots past the end until it
-meets a real one, so the order is a bijection that any reader can recompute from the key.
-Sequences are then partitioned by slot range.  Every record has the same stride, so slot s
-is record ``s % shard_size`` of shard ``s // shard_size`` and a stopped run resumes there.
+Documents are tokenised where they lie and dealt into groups by a hash of their key and text.
+Within its group, sorted by key, documents are joined end to end and cut into sequences of one
+fixed length.  A keyed Feistel permutation gives every sequence its slot in the global order:
+it permutes the next power of four, and walks on from slots past the end until it meets a real
+one, so the order is a bijection that any reader can recompute from the key.
+
+Sequences are then partitioned by slot range and written as raw records of one fixed stride:
+slot s is record ``s % shard_size`` of shard ``s // shard_size``, so a reader seeks to any slot
+and a stopped run resumes there.  Neither the groups nor the order depend on how the input is
+partitioned: the same documents give the same bytes in every run.
 
 The tokenised sequences are stored once in the shared folder before their number is known;
-only a count per task is gathered.
+only a count per group is gathered, for at most ``MAX_GROUPS`` groups.
 
 Defined results: a null or empty text is a document of the end id alone; repeated rows are
-kept; the last sequence of a task is filled up with end ids.
+kept; the last sequence of a group is filled up with end ids; an empty table gives no shard.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from riskflow.llm.links import stored
 from riskflow.llm.token_ids import encoder, vocabulary
 from riskflow.llm.words import blocks, mix
-from riskflow.session import ship_package
+from riskflow.session import checkpoint_root, ship_package
 
 LENGTH = 1024
 SHARD_SIZE = 4096
 END_ID = 0
 ROUNDS = 4
+GROUP_DOCUMENTS = 4096
+MAX_GROUPS = 1 << 16
+BATCH = 4096
 
 
 def permute(slots: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -52,73 +62,92 @@ def permute(slots: np.ndarray, total: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def token_width(tokenizer: str | None = None) -> str:
+    """The type of stored ids: 16 bits where the vocabulary fits them, else 32."""
+    return "<u2" if Tokenizer.from_str(vocabulary(tokenizer)).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def tokenised(documents: DataFrame, tokenizer: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every document's ids, end id included, with its group: ``(group, doc, tie, ids)``."""
+    spark = documents.sparkSession
+    ship_package(spark)
+    shared, width = spark.sparkContext.broadcast(vocabulary(tokenizer)), token_width(tokenizer)
+    groups = min(MAX_GROUPS, documents.count() // GROUP_DOCUMENTS + 1)
+    tie = F.xxhash64(F.col(text))
+    placed = documents.select(F.pmod(F.xxhash64(F.col(key), tie), F.lit(groups)).cast("int").alias("group"),
+                              F.col(key).alias("doc"), tie.alias("tie"), F.col(text).alias("text"))
+    schema = T.StructType([*placed.schema.fields[:3], T.StructField("ids", T.BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = encoder(shared.value), np.array([END_ID], width).tobytes()
+        for batch in blocks(batches):
+            ids = [i.astype(width).tobytes() + end for i in encode.encode(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())], schema.names)
+
+    return placed.mapInArrow(run, schema)
+
+
 def sequences(documents: DataFrame, tokenizer: str | None = None, length: int = LENGTH, key: str = "doc_id",
               text: str = "text") -> DataFrame:
-    """Fixed-length sequences: ``(task, number, ids, docs)``.
+    """Fixed-length sequences: ``(group, number, ids, docs)``.
 
-    ``ids`` holds little-endian unsigned 16-bit integers, or 32-bit ones for a vocabulary
-    that needs them.  ``docs`` lists each document in the sequence with its first position
-    there and the number of its ids before it.
+    ``ids`` holds little-endian unsigned integers of :func:`token_width`.  ``docs`` lists each
+    document in the sequence with its first position there and the number of its ids before it.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(vocabulary(tokenizer))
-    kind = documents.schema[key].dataType
-    place = T.StructType([T.StructField("doc", kind), T.StructField("at", T.IntegerType()),
+    rows = tokenised(documents, tokenizer, key, text)
+    width = np.dtype(token_width(tokenizer))
+    stride = length * width.itemsize
+    filling = np.full(length, END_ID, width).tobytes()
+    place = T.StructType([T.StructField("doc", rows.schema["doc"].dataType), T.StructField("at", T.IntegerType()),
                           T.StructField("start", T.LongType())])
-    schema = T.StructType([T.StructField("task", T.IntegerType()), T.StructField("number", T.LongType()),
+    schema = T.StructType([T.StructField("group", T.IntegerType()), T.StructField("number", T.LongType()),
                            T.StructField("ids", T.BinaryType()), T.StructField("docs", T.ArrayType(place))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value)
-        width = "<u2" if encode.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        task, number = TaskContext.get().partitionId(), 0
-        tail, tail_docs = np.zeros(0, width), []
-
-        def rows(ids, docs):
-            nonlocal number
-            cut = [(ids[i:i + length].tobytes(), []) for i in range(0, len(ids), length)]
-            for doc, at, size in docs:
-                begin = max(at, 0)
-                while begin < at + size:
-                    cut[begin // length][1].append({"doc": doc, "at": begin % length, "start": begin - at})
-                    begin = (begin // length + 1) * length
-            columns = [[task] * len(cut), range(number, number + len(cut)), [c[0] for c in cut], [c[1] for c in cut]]
-            number += len(cut)
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], schema.names)
-
         types = None
-        for batch in blocks(batches, text):
-            types = types or [pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.struct(
-                [("doc", batch.column(key).type), ("at", pa.int32()), ("start", pa.int64())]))]
-            parts, docs, at = [tail], tail_docs, len(tail)
-            for doc, ids in zip(batch.column(key).to_pylist(), encode.encode(batch.column(text))):
-                parts += [ids.astype(width), np.array([END_ID], width)]
-                docs.append((doc, at, len(ids) + 1))
-                at += len(ids) + 1
-            ids = np.concatenate(parts)
-            whole = len(ids) // length * length
-            if whole:
-                cut = [(doc, at, min(at + size, whole) - at) for doc, at, size in docs if at < whole]
-                yield rows(ids[:whole], cut)
-            tail = ids[whole:]
-            # a document that runs on keeps a negative position: its ids already written
-            tail_docs = [(doc, at - whole, size) for doc, at, size in docs if at + size > whole]
-        if len(tail):
-            yield rows(np.append(tail, np.full(length - len(tail), END_ID, width)), tail_docs)
-
-    return documents.select(key, text).mapInArrow(run, schema)
-
-
-def in_training_order(cut: DataFrame, key: int = 0, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Sequences by global slot: ``(slot, shard, ids, docs)``, one partition per shard range.
+
+        def packed(cut):
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*cut), types)], schema.names)
+
+        def documents_of():
+            nonlocal types
+            for batch in batches:
+                types = types or [pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.struct(
+                    [("doc", batch.column("doc").type), ("at", pa.int32()), ("start", pa.int64())]))]
+                yield from zip(batch.column("group").to_pylist(), batch.column("doc").to_pylist(), batch.column("ids"))
+
+        done = []
+        for group, members in groupby(documents_of(), key=lambda row: row[0]):
+            number, held, docs = 0, bytearray(), []
+            for _, doc, ids in members:
+                ids, start = memoryview(ids.as_buffer()), 0
+                while start < len(ids):
+                    docs.append({"doc": doc, "at": len(held) // width.itemsize, "start": start // width.itemsize})
+                    part = ids[start:start + stride - len(held)]
+                    held += part
+                    start += len(part)
+                    if len(held) == stride:
+                        done.append((group, number, bytes(held), docs))
+                        number, held, docs = number + 1, bytearray(), []
+                        if len(done) == BATCH:
+                            yield packed(done)
+                            done = []
+            if held:
+                done.append((group, number, bytes(held) + filling[len(held):], docs))
+        if done:
+            yield packed(done)
+
+    return rows.repartition("group").sortWithinPartitions("group", "doc", "tie").mapInArrow(run, schema)
+
+
+def with_slots(cut: DataFrame, key: int = 0, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """Sequences with their place in the order of ``key``: ``(slot, shard, ids, docs)``, unsorted.
 
     ``cut`` is the stored result of :func:`sequences`.
     """
-    spark = cut.sparkSession
-    counts = cut.groupBy("task").agg(F.count("*").alias("n"))  # one row per task
-    before = F.sum("n").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
-    firsts = counts.select("task", F.coalesce(before, F.lit(0)).alias("first"))
+    counts = cut.groupBy("group").agg(F.count("*").alias("n"))  # at most MAX_GROUPS rows
+    before = F.sum("n").over(Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1))
+    firsts = counts.select("group", F.coalesce(before, F.lit(0)).alias("first"))
     total = cut.count()
 
     @F.pandas_udf("long")
@@ -126,27 +155,51 @@ def in_training_order(cut: DataFrame, key: int = 0, shard_size: int = SHARD_SIZE
         import pandas as pd
         return pd.Series(permute(index.to_numpy(), total, key))
 
-    shards = max(1, -(-total // shard_size))
-    parts = min(shards, max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    placed = (cut.join(F.broadcast(firsts), "task")
-              .select(slot(F.col("first") + F.col("number")).alias("slot"), "ids", "docs")
-              .withColumn("shard", F.expr(f"slot div {shard_size}")))
-    return (placed.repartitionById(parts, F.expr(f"cast(shard * {parts} div {shards} as int)"))
-            .sortWithinPartitions("slot").select("slot", "shard", "ids", "docs"))
+    return (cut.join(F.broadcast(firsts), "group")
+            .select(slot(F.col("first") + F.col("number")).alias("slot"), "ids", "docs")
+            .select("slot", F.expr(f"slot div {shard_size}").alias("shard"), "ids", "docs"))
 
 
-def write_shards(ordered: DataFrame, folder: str) -> None:
-    """Write one folder per shard below ``folder``, each sorted by slot."""
-    ordered.write.partitionBy("shard").parquet(folder)
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the ids of ``placed`` below ``folder``: one file per shard, one record per slot.
+
+    A record is the ids of a sequence and a line feed, so all have the same stride.  Each task
+    writes the whole shards of one slot range, in order.
+    """
+    shards = (placed.agg(F.max("shard")).first()[0] or 0) + 1
+    parts = min(shards, max(1, int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    # Spark's text writer puts out the bytes of a value as they are
+    records = placed.select("shard", "slot", F.col("ids").cast("string").alias("record"))
+    (records.repartitionById(parts, F.expr(f"cast(shard * {parts} div {shards} as int)"))
+     .sortWithinPartitions("shard", "slot").select("shard", "record")
+     .write.partitionBy("shard").option("lineSep", "\n").option("compression", "none").text(folder))
 
 
-def read_from(spark: SparkSession, folder: str, slot: int, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """The sequences from ``slot`` on, in order; earlier shards are not opened."""
-    rows = spark.read.parquet(folder)
-    return rows.where((F.col("shard") >= slot // shard_size) & (F.col("slot") >= slot)).orderBy("slot")
+def read_from(folder: str, slot: int, length: int = LENGTH, shard_size: int = SHARD_SIZE,
+              width: str = "<u2") -> Iterator[np.ndarray]:
+    """The ids of the sequences from ``slot`` on, in order, for a training process.
+
+    Opens the slot's shard, seeks to its record and reads on; earlier records are not read.
+    """
+    system, root = fs.FileSystem.from_uri(folder)
+    stride = length * np.dtype(width).itemsize + 1
+    while True:
+        found = system.get_file_info(fs.FileSelector(f"{root}/shard={slot // shard_size}", allow_not_found=True))
+        shard = [file.path for file in found if file.base_name.startswith("part-")]
+        if not shard:
+            return
+        with system.open_input_file(shard[0]) as records:
+            records.seek(slot % shard_size * stride)
+            while record := records.read(stride):
+                yield np.frombuffer(record[:-1], width)
+                slot += 1
+        if slot % shard_size:
+            return
 
 
 def order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as token sequences in the training order of key 0."""
+    """Write all documents as shards in the training order of key 0; returns what each slot holds."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return in_training_order(stored(sequences(documents), "sequences"))
+    placed = with_slots(stored(sequences(documents), "sequences"))
+    write_shards(placed, f"{checkpoint_root(spark)}/training-order/{uuid.uuid4().hex}")
+    return placed

@@ -7,8 +7,8 @@ from tokenizers import Tokenizer
 
 from conftest import tables
 from riskflow.llm.links import stored
-from riskflow.llm.training_order import (in_training_order, order_documents, permute, read_from, sequences,
-                                         write_shards)
+from riskflow.llm import training_order
+from riskflow.llm.training_order import order_documents, permute, read_from, sequences, with_slots, write_shards
 
 
 @pytest.mark.parametrize("total", [1, 2, 3, 5, 64, 1000, 4097])
@@ -45,7 +45,7 @@ def check(rows, texts, length):
     assert set(got) == set(texts)
     for doc, text in texts.items():
         want = [*library.encode(text or "", add_special_tokens=False).ids, 0]
-        # the last document of a task is followed by filling
+        # the last document of a group is followed by filling
         assert got[doc][:len(want)] == want and not any(got[doc][len(want):])
 
 
@@ -54,12 +54,27 @@ def test_round_trip_of_documents(spark):
     check(order_documents(spark, tables("0.001")).sort("slot").collect(), texts, 1024)
 
 
-def test_odd_rows_resume_from_any_slot(spark, tmp_path):
+def test_odd_rows_resume_from_any_slot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training_order, "GROUP_DOCUMENTS", 2)
     texts = {0: None, 1: "", 2: "x", 3: "word " * 3000, 4: "x", None: "no id"}
-    docs = spark.createDataFrame([(k, t, 7) for k, t in texts.items()], "doc_id long, text string, slot int").repartition(2)
-    ordered = in_training_order(stored(sequences(docs, length=16), "test"), key=5, shard_size=10)
-    write_shards(ordered, str(tmp_path / "shards"))
-    rows = read_from(spark, str(tmp_path / "shards"), 0, 10).collect()
-    check(rows, texts, 16)
-    assert [r.slot for r in read_from(spark, str(tmp_path / "shards"), 37, 10).collect()] == [r.slot for r in rows[37:]]
-    assert in_training_order(stored(sequences(docs.limit(0)), "test")).count() == 0
+    docs = spark.createDataFrame([(k, t, 7) for k, t in texts.items()], "doc_id long, text string, slot int")
+    written = []
+    for parts in (2, 3):
+        placed = with_slots(stored(sequences(docs.repartition(parts), length=16), "test"), key=5, shard_size=10)
+        folder = str(tmp_path / f"{parts}")
+        write_shards(placed, folder)
+        rows = placed.sort("slot").collect()
+        check(rows, texts, 16)
+        written.append([r.ids for r in rows])
+        for slot in (0, 9, 10, 37, len(rows) - 1, len(rows), len(rows) + 100):
+            assert [ids.tobytes() for ids in read_from(folder, slot, 16, 10)] == written[-1][slot:]
+    assert written[0] == written[1]
+
+
+def test_repeated_rows_and_an_empty_table(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "same text"), (1, "same text"), (1, "other")], "doc_id long, text string")
+    rows = with_slots(stored(sequences(docs, length=4), "test")).collect()
+    assert sum(d.start == 0 for r in rows for d in r.docs) == 3
+    empty = with_slots(stored(sequences(docs.limit(0)), "test"))
+    write_shards(empty, str(tmp_path / "none"))
+    assert empty.count() == 0 and not list(read_from(str(tmp_path / "none"), 0))
