@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from riskflow.session import checkpoint_root
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and return the written table.
 
     Later steps restart from these files when an executor is lost, and a join against the
     table can be re-dealt at run time because it carries no fixed partitioning.
     """
     path = f"{checkpoint_root(df.sparkSession)}/tables/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

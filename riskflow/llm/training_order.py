@@ -200,6 +200,6 @@ def read_from(folder: str, slot: int, length: int = LENGTH, shard_size: int = SH
 def order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as shards in the training order of key 0; returns what each slot holds."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    placed = with_slots(stored(sequences(documents), "sequences"))
+    placed = with_slots(stored(sequences(documents), "sequences", "zstd"))
     write_shards(placed, f"{checkpoint_root(spark)}/training-order/{uuid.uuid4().hex}")
     return placed
