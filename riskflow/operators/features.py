@@ -2,9 +2,9 @@
 
 Fitting computes small statistics with distributed aggregations:
 
-* exact medians per numeric column from distinct-value counts and distributed running
-  totals (no column is ever held by one task); an approximate variant uses a mergeable
-  quantile sketch;
+* exact medians per numeric column: a quantile sketch finds a narrow range that holds the
+  median, and only the values in it are counted and ranked by distributed running totals; an
+  approximate variant uses the sketch alone;
 * modes per categorical column with ``min_by`` over value counts, ties to the smallest
   value in code-point order;
 * vocabularies: the distinct fitted values per categorical column, sorted by code point.
@@ -21,6 +21,7 @@ array is as wide as all of them together.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,23 +43,49 @@ def _long_numeric(df: DataFrame, names: list[str]) -> DataFrame:
     return out.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
+def _brackets(df: DataFrame, names: list[str]) -> dict[str, tuple[int, int, float, float]]:
+    """Per column: its number of values, how many lie below a narrow range around the median, and the range.
+
+    The range comes from a quantile sketch and is checked by counting; where it misses the
+    median it spans all values.
+    """
+    value = {n: F.nanvl(numeric_value(df, n), F.lit(None).cast("double")) for n in names}
+    guess = df.agg(*[F.percentile_approx(value[n], [0.49, 0.51], 1000).alias(f"g{i}") for i, n in enumerate(names)]).first()
+    ranges = [g or [None, None] for g in guess]
+    counts = df.agg(*[c for i, (n, (lo, hi)) in enumerate(zip(names, ranges)) for c in (
+        F.count(value[n]).alias(f"m{i}"), F.count_if(value[n] < lo).alias(f"b{i}"), F.count_if(value[n] <= hi).alias(f"u{i}"))]).first()
+    found = {}
+    for i, (n, (lo, hi)) in enumerate(zip(names, ranges)):
+        m, below, up_to = counts[3 * i:3 * i + 3]
+        if m:
+            inside = below < (m + 1) // 2 and m // 2 + 1 <= up_to
+            found[n] = (m, below, lo, hi) if inside else (m, 0, -math.inf, math.inf)
+    return found
+
+
 def exact_medians(df: DataFrame, names: list[str]) -> dict[str, float | None]:
-    """Median of the non-null values of each column; an even count averages the middle two."""
-    if not names:
-        return {}
-    counts = _long_numeric(df, names).groupBy("column_name", "v").agg(
-        F.count(F.lit(1)).alias("n"))
+    """Median of the non-null values of each column; an even count averages the middle two.
+
+    Only values near the median are ranked.
+    """
+    known = _brackets(df, names) if names else {}
+    if not known:
+        return {n: None for n in names}
+    entries = [F.struct(F.lit(n).alias("column_name"), numeric_value(df, n).alias("v"), F.lit(m).cast("long").alias("m"),
+                        F.lit(below).cast("long").alias("below"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+               for n, (m, below, lo, hi) in known.items()]
+    near = F.filter(F.array(*entries), lambda e: ~F.isnan(e["v"]) & e["v"].between(e["lo"], e["hi"]))
+    counts = (df.select(F.explode(near).alias("e")).groupBy("e.column_name", "e.v", "e.m", "e.below")
+              .agg(F.count(F.lit(1)).alias("n")))
     ranked = running_totals(counts, ["column_name"], ["v"], ["n"])
-    totals = counts.groupBy("column_name").agg(F.sum("n").alias("m"))
-    # totals: one row per column, a bounded table
-    with_m = ranked.join(F.broadcast(totals), "column_name")
     lo_rank = F.floor((F.col("m") + 1) / 2)
     hi_rank = F.floor(F.col("m") / 2) + 1
-    start = F.col("cum_n") - F.col("n")
-    hits = with_m.select(
+    end = F.col("below") + F.col("cum_n")
+    start = end - F.col("n")
+    hits = ranked.select(
         "column_name",
-        F.when((start < lo_rank) & (F.col("cum_n") >= lo_rank), F.col("v")).alias("lo"),
-        F.when((start < hi_rank) & (F.col("cum_n") >= hi_rank), F.col("v")).alias("hi"))
+        F.when((start < lo_rank) & (end >= lo_rank), F.col("v")).alias("lo"),
+        F.when((start < hi_rank) & (end >= hi_rank), F.col("v")).alias("hi"))
     rows = hits.groupBy("column_name").agg(F.max("lo").alias("lo"), F.max("hi").alias("hi")).collect()
     found = {r["column_name"]: (r["lo"] + r["hi"]) / 2.0 for r in rows}
     return {n: found.get(n) for n in names}

@@ -244,3 +244,10 @@ def test_a_missing_target_stops_the_feature_job(spark):
     assert missing
     with pytest.raises(ValueError, match=f"^{missing} clients"):
         preparation.feature_splits(some)
+
+
+def test_only_values_near_the_median_are_ranked(spark):
+    rows = spark.range(20_001).selectExpr("double(id * 7919 % 20001) spread", "double(id % 3) tied", "cast(null as double) empty")
+    m, below, lo, hi = FE._brackets(rows, ["spread", "tied", "empty"])["spread"]
+    assert m == 20_001 and below <= 10_000 and hi - lo < 1_000
+    assert FE.exact_medians(rows, ["spread", "tied", "empty"]) == {"spread": 10_000.0, "tied": 1.0, "empty": None}
