@@ -10,9 +10,9 @@ positive.  Negatives are proposals known to be something else: parts of serial n
 hex runs, dates, decimals, card numbers and IP addresses, calls in program code.  All others
 may well be personal data written in another way, so nothing is learned from them.  What
 tells the two classes apart by definition (the plus sign, the way an at sign is written, the
-characters next to the span) is kept out of the features.  The trees are fitted with MLlib on the proposals of at
-most ``TRAINING_TEXTS`` texts and become one Spark expression, so whole texts are read in
-a single pass of DataFrame functions, without a shuffle.
+characters next to the span) is kept out of the features.  The trees are fitted with MLlib on the proposals of
+all texts and become one Spark expression, so whole texts are read in two passes of DataFrame
+functions, without a shuffle.
 
 Defined results: a null text reads as empty and has no spans; repeated rows get the same
 spans; without proposals of both classes nothing is added to the strict spans.
@@ -27,12 +27,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.functions.sizing import spread
 from riskflow.llm.links import stored
 from riskflow.llm.spans import (SPAN, apart, count_kind, cut, find_spans, in_blocks, joined, let, meeting,
                                 running)
 
-TRAINING_TEXTS = 5000
 PRECISION = 0.98
 
 # The guard before a pattern keeps a long run of its characters from being retried at every
@@ -117,18 +115,14 @@ def features(blocks: Column, span: Column) -> list[Column]:
     return [v.cast("double") for v in values]
 
 
-def fit(texts: DataFrame, max_texts: int = TRAINING_TEXTS, trees: int = 8, depth: int = 3,
-        precision: float = PRECISION) -> Callable[[Column, Column], Column]:
+def fit(texts: DataFrame, trees: int = 8, depth: int = 3, precision: float = PRECISION) -> Callable[[Column, Column], Column]:
     """Learn which proposals to redact; returns ``(blocks, span) -> boolean column``.
 
-    ``max_texts`` texts are chosen by a hash of their content.  The threshold is the lowest
-    score at which a held-back third of the proposals of known class reaches ``precision``.
+    Every text with a digit or an at sign is read.  The threshold is the lowest score at which a held-back third of the proposals of known class reaches ``precision``.
     """
     never = lambda blocks, span: F.lit(False)
     text = F.col("text")
-    chosen = (texts.select(F.coalesce("text", F.lit("")).alias("text")).where("text rlike '[0-9@]|[(\\\\[]at[)\\\\]]'")
-              .orderBy(F.xxhash64("text")).limit(max_texts))
-    # the chosen texts arrive in one task; their proposals are worked out by many
+    read = texts.select(F.coalesce("text", F.lit("")).alias("text")).where("text rlike '[0-9@]|[(\\\\[]at[)\\\\]]'")
     strict, proposed = F.col("strict"), F.col("proposed")
     rest = F.col("rest")
 
@@ -144,7 +138,7 @@ def fit(texts: DataFrame, max_texts: int = TRAINING_TEXTS, trees: int = 8, depth
 
     wrong = F.concat(meeting(rest, strict),
                      F.filter(apart(rest, strict), lambda s: something_else(F.col("blocks"), s)))
-    rows = (spread(chosen)
+    rows = (read
             .select(F.xxhash64("text").alias("id"), in_blocks(text).alias("blocks"), base_spans(text).alias("strict"),
                     proposals(text).alias("proposed"))
             .withColumn("confirmed", F.concat(*(meeting(*pair) for pair in same)))

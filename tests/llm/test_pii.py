@@ -75,6 +75,15 @@ def test_other_spellings_are_found_where_they_are_common(spark):
     assert got == ["reach Bob [phone] or [email] now", *unseen[1:]]
 
 
+def test_rare_examples_in_a_large_corpus_are_learned(spark):
+    # Invented numbers, as above, among many texts without any.
+    texts = [f"reach Ann +1 (2{i:02}) 555-{i:04}" for i in range(100)] + [f"part no x{7000000 + 37 * i}" for i in range(100)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = fit(spark.range(200_000).selectExpr("concat('page ', id % 1000, ' of ', id div 1000) text").union(docs))
+    unseen = spark.createDataFrame([("reach Bob 1 (333) 555-1234 now",)], "text string")
+    assert [s.kind for s in detect(unseen, model).first().pii] == ["phone"]
+
+
 def test_redaction_merges_overlaps(spark):
     span = "struct<start:int,rank:int,end:int,kind:string,found:string>"
     rows = [("é0123456789", [(1, 0, 4, "a", ""), (2, 1, 6, "b", ""), (8, 0, 9, "c", "")]), ("same", []), (None, [])]
