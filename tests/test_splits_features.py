@@ -251,3 +251,9 @@ def test_only_values_near_the_median_are_ranked(spark):
     m, below, lo, hi = FE._brackets(rows, ["spread", "tied", "empty"])["spread"]
     assert m == 20_001 and below <= 10_000 and hi - lo < 1_000
     assert FE.exact_medians(rows, ["spread", "tied", "empty"]) == {"spread": 10_000.0, "tied": 1.0, "empty": None}
+
+
+def test_running_totals_of_few_rows_take_few_tasks(spark):
+    totals = running_totals(spark.range(500), [], ["id"], ["id"])
+    assert totals.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r["id"]: r["cum_id"] for r in totals.collect()} == {i: i * (i + 1) // 2 for i in range(500)}
