@@ -229,9 +229,18 @@ def feature_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_feature_splits(rows: DataFrame, prep: FE.Preprocessor, path: str) -> None:
-    """Rows partitioned by split (labels and weights on the row), plus the preprocessor."""
-    finished(rows).partitionBy("split").parquet(f"{path}/rows")
-    prep.save(rows.sparkSession, f"{path}/preprocessor")
+    """Rows partitioned by split (labels and weights on the row), plus the preprocessor.
+
+    Every task keeps a file open per split, so the wide rows need not be sorted by split in memory.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    writer, before = finished(rows).partitionBy("split"), spark.conf.get(setting)
+    spark.conf.set(setting, str(len(SP.SPLITS)))
+    try:
+        writer.parquet(f"{path}/rows")
+    finally:
+        spark.conf.set(setting, before)
+    prep.save(spark, f"{path}/preprocessor")
 
 
 def materialize_feature_splits(spark: SparkSession, tables_dir: str,

@@ -257,3 +257,19 @@ def test_running_totals_of_few_rows_take_few_tasks(spark):
     totals = running_totals(spark.range(500), [], ["id"], ["id"])
     assert totals.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert {r["id"]: r["cum_id"] for r in totals.collect()} == {i: i * (i + 1) // 2 for i in range(500)}
+
+
+def test_splits_are_written_with_a_file_open_for_each(spark, tmp_path, monkeypatch):
+    setting, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting)
+
+    class Writer:
+        def partitionBy(self, column):
+            return self
+
+        def parquet(self, path):
+            during.append(int(spark.conf.get(setting)))
+
+    monkeypatch.setattr(preparation, "finished", lambda rows: Writer())
+    preparation.write_feature_splits(spark.range(1), FE.Preprocessor(), str(tmp_path))
+    assert during == [len(SP.SPLITS)] and spark.conf.get(setting) == before
