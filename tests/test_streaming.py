@@ -68,6 +68,20 @@ def test_an_update_rewrites_only_its_buckets(spark, tmp_path):
         client_store.update(rows([5], 3), table, 1)
 
 
+def test_a_snapshot_is_stored_once(spark, tmp_path):
+    # made-up transactions of two months
+    txns = spark.createDataFrame([_txn(1, 1, 10, "5.00", 9, 0), _txn(2, 2, 10, "7.50", 8, 0), _txn(3, 9, 10, "1.00", 8, 0)],
+                                 SCHEMAS["txns"]).withColumn("month", F.expr("if(transaction_id = 1, '2025-01', '2025-02')"))
+    products = spark.createDataFrame([(10, "a", "card", 0.2, 12, dt.datetime(2020, 1, 1))], SCHEMAS["loan_products"])
+    borrowers, table = spark.createDataFrame([(1,), (2,), (2,)], "client_id long"), str(tmp_path / "table")
+    refresh.activity_stream(txns, products, ["card"], ["client_id", "month"]).coalesce(1).write.partitionBy("month").parquet(
+        f"{table}/updates/batch=0")
+    refresh.close_months(spark, table, borrowers, products)
+    assert [tuple(r) for r in refresh.version_history(spark, table).collect()] == [
+        (1, "2025-01", 1, 1, 2, 1, 5.0), (2, "2025-02", 2, 1, 2, 2, 12.5)]
+    assert os.listdir(f"{table}/snapshots/version=2") == ["clients"]
+
+
 def test_a_snapshot_holds_all_rows_up_to_the_end_of_its_month(spark, tmp_path):
     # made-up transactions over three months with a gap, an unknown and a null client and a repeat
     at = lambda row, month, day: (*row[:7], dt.datetime(2025, 1, 1), dt.datetime(2025, month, day))
